@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
+        return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
@@ -56,8 +56,16 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 6)
+    if isinstance(x, tuple):
+        return str(x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, (tuple,)) else str(x)) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x)) for x in row)
 
 
 def diff_rows(a: list[tuple], b: list[tuple], tol: float = 1e-6) -> str | None:
