@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         return v
     if isinstance(v, (np.floating,)):
         return None if np.isnan(v) else float(v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, dict):
