@@ -72,6 +72,16 @@ def esi_quarantine(raw: DataFrame) -> DataFrame:
         "encounter_id", "recorded_at", esi.alias("esi_raw"), reason.alias("reason"))
 
 
+def write_by_date(visits: DataFrame, path: str) -> None:
+    """Write visits as a table partitioned by date, replacing ``path``.
+
+    The rebalance hint shuffles on date before the write, so each date folder
+    gets a few files instead of one per upstream task, and AQE splits a date
+    that holds an outsized share of the rows across several writers.
+    """
+    visits.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
+
+
 def write_curated(visits: DataFrame, quarantine: DataFrame, dest: str) -> tuple[str, str]:
     """Write current visits partitioned by date and the quarantine beside them.
 
@@ -80,7 +90,7 @@ def write_curated(visits: DataFrame, quarantine: DataFrame, dest: str) -> tuple[
     """
     table = os.path.join(dest, "encounters")
     bad = os.path.join(dest, "esi_quarantine")
-    visits.write.mode("overwrite").partitionBy("date").parquet(table)
+    write_by_date(visits, table)
     quarantine.write.mode("overwrite").parquet(bad)
     return table, bad
 
@@ -131,13 +141,11 @@ def merge_encounter_corrections(spark: SparkSession, root: str) -> DataFrame:
     batch = raw.where(F.col("recorded_at") > ntz_lit(mid))
     dest = run_dir(spark, "merge_encounter_corrections")
     v0 = os.path.join(dest, "v0")
-    curate_visits(initial).write.mode("overwrite").partitionBy("date").parquet(v0)
+    write_by_date(curate_visits(initial), v0)
     v1 = os.path.join(dest, "v1")
-    merge_visits(read_curated(spark, v0), batch).write.mode("overwrite") \
-        .partitionBy("date").parquet(v1)
+    write_by_date(merge_visits(read_curated(spark, v0), batch), v1)
     v2 = os.path.join(dest, "v2")
-    merge_visits(read_curated(spark, v1), batch).write.mode("overwrite") \
-        .partitionBy("date").parquet(v2)
+    write_by_date(merge_visits(read_curated(spark, v1), batch), v2)
     return read_curated(spark, v2).select(*MERGE_COLUMNS)
 
 
