@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,3 +53,14 @@ def local_session(app: str = "wardspark", cores: int = 8, partitions: int = 8) -
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small derived frames (site-days, fitted scores) that a job reads
+    several times: later passes read the checkpoint instead of re-running the
+    ledger curation, and a lost executor recomputes nothing upstream.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
