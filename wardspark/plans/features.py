@@ -30,18 +30,24 @@ ENCOUNTER_FEATURE_COLUMNS = (
 )
 
 
-def visit_features(visits: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Visit-level modelling frame (outcome kept as ``admit_int``)."""
+def with_season(visits: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Visits with the season of their day (a one-row-per-day dimension, broadcast)."""
     days = F.broadcast(seasons.select(F.col("day").alias("date"), "season"))
-    v = visits.join(days, "date", "left")
+    return visits.join(days, "date", "left")
+
+
+def model_inputs() -> dict[str, Column]:
+    """Derived admission-model inputs over a visit row (no outcome columns)."""
     h = hour_of("ts")
-    return v.select(
-        "encounter_id", "ts", "site", "arrival", "season", "age", F.col("esi").alias("esi_n"),
-        h.alias("hour"), rush_flag(h).alias("rush"), "spo2", "hr", "temp_c", "sbp", "wbc",
-        F.col("lactate").alias("lactate_f"), F.col("troponin").alias("troponin_f"),
-        F.col("admit").cast("int").alias("admit_int"), flag_int(late_triage()).alias("late_int"),
-        "date",
-    )
+    return {"esi_n": F.col("esi"), "hour": h, "rush": rush_flag(h),
+            "lactate_f": F.col("lactate"), "troponin_f": F.col("troponin")}
+
+
+def visit_features(visits: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Visit-level modelling frame (outcome kept as ``admit_int``)."""
+    v = with_season(visits, seasons).withColumns(model_inputs()).withColumns({
+        "admit_int": F.col("admit").cast("int"), "late_int": flag_int(late_triage())})
+    return v.select(*ENCOUNTER_FEATURE_COLUMNS, "date")
 
 
 def encounter_frame(spark: SparkSession, root: str) -> DataFrame:
