@@ -101,3 +101,25 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path a file stream watches for table ``name``.
+
+    A folder is watched as it is (new files are new micro-batches); a single
+    file is addressed by a one-name glob, since Spark's file stream source
+    reads folders and globs.
+    """
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return path
+    return os.path.join(root, "{" + os.path.basename(path) + "}")
+
+
+def read_stream(spark: SparkSession, root: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` under ``root`` as a stream of its files, in file order."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(root, name))
