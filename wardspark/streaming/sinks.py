@@ -58,7 +58,7 @@ def latest_before(spark: SparkSession, dest: str, batch_id: int | None = None) -
         return None
     if batch_id is not None:
         snaps = snaps.where(F.col(VERSION) < batch_id)
-    latest = snaps.agg(F.max(VERSION)).scalar()
+    latest = snaps.agg(F.max(VERSION)).first()[0]
     if latest is None:
         return None
     return snaps.where(F.col(VERSION) == latest).drop(VERSION)
