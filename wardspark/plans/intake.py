@@ -76,7 +76,7 @@ def _field_value(v: Column, name: str, spark_type: str, kind: str) -> Column:
     if kind == "timestamp":
         return F.try_variant_get(v, f"$.{name}", "string").try_cast("timestamp_ntz")
     if kind == "level":
-        return F.try_variant_get(v, f"$.{name}", "string").cast("int")
+        return F.try_variant_get(v, f"$.{name}", "string").try_cast("int")
     return F.try_variant_get(v, f"$.{name}", spark_type)
 
 

@@ -129,7 +129,10 @@ def json_records_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 # --- CSV --------------------------------------------------------------------
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV: nulls as empty fields, text with commas, quotes or line breaks quoted."""
+    """Headed CSV: nulls as empty fields, text with commas, quotes or line breaks quoted.
+
+    Readers take an empty field as missing, so an empty text reads back as null.
+    """
     df.write.mode("overwrite").option("header", "true").option("nullValue", "") \
         .option("quote", '"').option("escape", '"') \
         .option("timestampNTZFormat", ISO_TIMESTAMP).csv(path)
