@@ -68,3 +68,16 @@ def test_first_copies_breaks_ties_by_channel(spark):
     rows = [(1, t, "phone", "x"), (1, t, "kiosk", "x")]
     got = first_copies(spark.createDataFrame(rows, TICKETS)).collect()
     assert [(r.ticket_id, r.channel) for r in got] == [(1, "kiosk")]
+
+
+def test_quarantine_is_every_rejected_row(spark, data_dir):
+    import os
+
+    from compare import diff_rows, duck_connection, rows_of_duck, rows_of_spark
+    from wardspark.plans.intake import TICKET_QUARANTINE_IDS_SQL, ticket_quarantine
+
+    root = os.path.join(data_dir, "odd")
+    got = ticket_quarantine(spark, root)
+    assert got.where("reason IS NULL").count() == 0
+    _, expected = rows_of_duck(duck_connection(root), TICKET_QUARANTINE_IDS_SQL)
+    assert diff_rows(rows_of_spark(got.drop("reason")), expected) is None

@@ -140,6 +140,11 @@ def parse_ticket_batch(spark: SparkSession, root: str) -> DataFrame:
     return valid_tickets(Tables(spark, root).tickets)
 
 
+def ticket_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Job: every rejected intake body (copies included) with its raw text and reason."""
+    return quarantine_rows(parse_tickets(Tables(spark, root).tickets))
+
+
 # --- scoring ----------------------------------------------------------------
 
 def ticket_model_frame(tickets: DataFrame, seasons: DataFrame,
@@ -294,6 +299,10 @@ valid_tickets AS (
 
 PARSE_TICKET_STREAM_SQL = f"WITH {VALID_TICKETS_CTE_SQL} SELECT * FROM valid_tickets"
 
+TICKET_QUARANTINE_IDS_SQL = f"""WITH {VALID_TICKETS_CTE_SQL}
+SELECT ticket_id, received_at, channel, body FROM typed WHERE NOT ok
+"""
+
 TICKET_VOLUME_WINDOWS_SQL = f"""WITH {VALID_TICKETS_CTE_SQL}
 SELECT site, time_bucket(INTERVAL 15 MINUTE, sent_at) AS window_start,
        count(*) AS tickets, count(*) FILTER (WHERE arrival = 'ambulance') AS ambulance,
