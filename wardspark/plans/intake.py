@@ -48,35 +48,30 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INT32 = (-(2 ** 31), 2 ** 31 - 1)
 
 
-def _vtype(v: Column, name: str) -> Column:
-    """Variant type name of field ``name``: null when absent, VOID for JSON null."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _field_ok(v: Column, name: str, kind: str) -> Column:
-    t = _vtype(v, name)
+def _field_ok(t: Column, value: Column, kind: str) -> Column:
+    """Whether a present field of variant type ``t`` and typed ``value`` is well formed."""
     if kind == "integer":
-        x = F.try_variant_get(v, f"$.{name}", "bigint")
-        return t.isin(*_INTEGER_TYPES) & x.between(*_INT32)
+        return t.isin(*_INTEGER_TYPES) & value.isNotNull()
     if kind == "number":
         return _is_number(t)
-    if kind == "level":
-        return (t == "STRING") & F.try_variant_get(v, f"$.{name}", "string").isin(*P.ESI_LEVELS)
-    if kind == "timestamp":
-        text = F.try_variant_get(v, f"$.{name}", "string")
-        return (t == "STRING") & text.try_cast("timestamp_ntz").isNotNull()
+    if kind in ("level", "timestamp"):
+        return (t == "STRING") & value.isNotNull()
     return t == "STRING"
 
 
 def _field_value(v: Column, name: str, spark_type: str, kind: str) -> Column:
+    text = F.try_variant_get(v, f"$.{name}", "string")
     if kind == "timestamp":
-        return F.try_variant_get(v, f"$.{name}", "string").try_cast("timestamp_ntz")
+        return text.try_cast("timestamp_ntz")
     if kind == "level":
-        return F.try_variant_get(v, f"$.{name}", "string").try_cast("int")
+        return F.when(text.isin(*P.ESI_LEVELS), text.cast("int"))
+    if kind == "integer":
+        x = F.try_variant_get(v, f"$.{name}", "bigint")
+        return F.when(x.between(*_INT32), x.cast("int"))
     return F.try_variant_get(v, f"$.{name}", spark_type)
 
 
@@ -86,20 +81,28 @@ def parse_tickets(raw: DataFrame) -> DataFrame:
     The first failing check names the reason: not JSON, not an object, or the
     first required field (in declared order) that is missing or mistyped.
     Optional fields may be absent or null; when present they must be numbers.
+    Each body is parsed once into a VARIANT column, and each field's type and
+    value are extracted once; the checks read those columns.
     """
-    v = F.try_parse_json(F.col("body"))
-    reason = F.when(v.isNull(), F.lit("invalid_json")) \
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
+    names = [n for n, _, _, _ in TICKET_FIELDS]
+    v = F.col("_v")
+    with_v = raw.withColumn("_v", F.try_parse_json(F.col("body")))
+    typed = with_v.select(
+        *raw.columns, F.schema_of_variant(v).alias("_t"),
+        *[F.schema_of_variant(F.try_variant_get(v, f"$.{n}", "variant")).alias(f"_t_{n}")
+          for n in names],
+        *[_field_value(v, n, st, kind).alias(n) for n, st, kind, _ in TICKET_FIELDS])
+    reason = F.when(F.col("_t").isNull(), F.lit("invalid_json")) \
+        .when(~F.col("_t").startswith("OBJECT"), F.lit("not_an_object"))
     for name, _, kind, required in TICKET_FIELDS:
-        t = _vtype(v, name)
+        t = F.col(f"_t_{name}")
+        ok = _field_ok(t, F.col(name), kind)
         if required:
             reason = reason.when(t.isNull() | (t == "VOID"), F.lit(f"missing_{name}")) \
-                .when(~_field_ok(v, name, kind), F.lit(f"bad_{name}"))
+                .when(~ok, F.lit(f"bad_{name}"))
         else:
-            reason = reason.when(t.isNotNull() & (t != "VOID") & ~_field_ok(v, name, kind),
-                                 F.lit(f"bad_{name}"))
-    values = {name: _field_value(v, name, st, kind) for name, st, kind, _ in TICKET_FIELDS}
-    return raw.withColumn("reason", reason).withColumns(values)
+            reason = reason.when(t.isNotNull() & (t != "VOID") & ~ok, F.lit(f"bad_{name}"))
+    return typed.select(*raw.columns, reason.alias("reason"), *names)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
