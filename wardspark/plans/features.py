@@ -155,9 +155,10 @@ def fit_prep(train: DataFrame, numerics=P.ADMIT_NUMERICS, categoricals=P.ADMIT_C
         stds = {c: (mom[f"s_{c}"] if mom[f"s_{c}"] else 1.0) for c in numerics}
         means = {c: mom[f"m_{c}"] for c in numerics}
     levels = {}
-    for c in categoricals:
-        rows = train.where(F.col(c).isNotNull()).select(c).distinct().orderBy(c).collect()
-        levels[c] = [r[0] for r in rows]
+    if categoricals:
+        # One pass for every categorical; each set is bounded by its declared levels.
+        row = train.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categoricals]).first()
+        levels = {c: list(row[c]) for c in categoricals}
     return PrepStats(tuple(numerics), medians, means, stds, levels)
 
 
