@@ -181,16 +181,27 @@ def panel_cost(spark: SparkSession, root: str) -> DataFrame:
     return panel_costs(t.protocol_weights, t.assays, t.conditions)
 
 
+def mix_times_matrix(visits: DataFrame, matrix: DataFrame, value: str,
+                     out: str = "units") -> DataFrame:
+    """Case mix times a condition-by-assay matrix, per site and assay.
+
+    Visits are counted per (site, condition) first, so only that small table
+    meets the (broadcast, fixed-size) matrix: the result equals summing each
+    visit's matrix row, without touching a visit twice.
+    """
+    mix = visits.groupBy("site", "condition").agg(F.count(F.lit(1)).alias("_n"))
+    m = F.broadcast(matrix.select("condition", "assay", F.col(value).alias("_w")))
+    return mix.join(m, "condition").groupBy("site", "assay") \
+        .agg(F.sum(F.col("_n") * F.col("_w")).alias(out))
+
+
 def demand_by_mix(visits: DataFrame, weights: DataFrame, assays: DataFrame) -> DataFrame:
     """Assay units implied by the case mix, per site and for the network.
 
     Visits are counted per (site, condition) first; only that small table is
     multiplied by the protocol weights.
     """
-    mix = visits.groupBy("site", "condition").agg(F.count(F.lit(1)).alias("_n"))
-    w = F.broadcast(weights.select("condition", "assay", "weight"))
-    units = mix.join(w, "condition").groupBy("site", "assay") \
-        .agg(F.sum(F.col("_n") * F.col("weight")).alias("units"))
+    units = mix_times_matrix(visits, weights, "weight")
     total = units.groupBy("assay").agg(F.sum("units").alias("units")) \
         .select(F.lit(None).cast("string").alias("site"), "assay", "units")
     both = units.unionByName(total).where(F.col("units") > 0)
@@ -198,11 +209,28 @@ def demand_by_mix(visits: DataFrame, weights: DataFrame, assays: DataFrame) -> D
         "site", "assay", "units", (F.col("units") * F.col("unit_cost")).alias("cost"))
 
 
+def prototype_totals(visits: DataFrame, prototypes: DataFrame, assays: DataFrame) -> DataFrame:
+    """Per site and assay, the sum over visits of their condition's typical value.
+
+    The visit-by-visit gather of each visit's prototype row, computed as
+    condition counts times the prototype matrix.  Listed in assay order.
+    """
+    totals = mix_times_matrix(visits, prototypes, "typical_value", "total")
+    return totals.join(F.broadcast(assays.select("assay", "ord")), "assay", "left") \
+        .select("site", "assay", "ord", "total")
+
+
 def assay_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return demand_by_mix(curate_visits(t.encounters), t.protocol_weights, t.assays)
 
 
+def case_mix_lab_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Job: lab value totals the observed case mix implies, per site and assay."""
+    t = Tables(spark, root)
+    return prototype_totals(curate_visits(t.encounters), t.lab_prototypes, t.assays)
+
+
 def dense_protocol(conditions: DataFrame, assays: DataFrame, weights: DataFrame,
                    prototypes: DataFrame) -> DataFrame:
     """Every condition x assay cell with its weight (0 when absent) and typical value."""
@@ -384,6 +412,12 @@ SELECT b.site, b.assay, b.units, b.units * a.unit_cost AS cost
 FROM b LEFT JOIN assays a USING (assay) WHERE b.units > 0
 """
 
+CASE_MIX_LAB_TOTALS_SQL = f"""{_CV}
+SELECT v.site, p.assay, a.ord, sum(p.typical_value) AS total
+FROM current_visits v JOIN lab_prototypes p USING (condition) LEFT JOIN assays a USING (assay)
+GROUP BY v.site, p.assay, a.ord
+"""
+
 PROTOCOL_MATRIX_SQL = """
 SELECT c.condition, c.ord AS c_ord, a.assay, a.ord AS a_ord,
        coalesce((SELECT sum(weight) FROM protocol_weights w WHERE w.condition = c.condition
