@@ -4,7 +4,7 @@ Each writer replaces its destination, so writing twice gives the same files.
 Each reader applies the declared schema instead of inferring one, so a
 drifted file fails loudly rather than silently changing a column's type.
 Round-trip checks compare written and read rows as multisets with
-``exceptAll`` (a shuffle on whole rows, no collection to the driver).
+one signed aggregation over whole rows (no collection to the driver).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,15 +37,21 @@ def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -
     """Write each table to ``dest/<name>`` (replacing it) and a manifest beside them.
 
     The manifest holds each table's name and row count, and the first and
-    last date of encounter arrivals.  Returns the manifest rows.
+    last date of encounter arrivals.  Counts and dates are observed while the
+    write runs, so no table is scanned a second time.  Returns the manifest.
     """
     rows = []
     first = last = None
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(dest, name))
-        rows.append((name, spark.read.parquet(os.path.join(dest, name)).count()))
+        obs = Observation(f"bundle-{name}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
         if name == "encounters":
-            first, last = df.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+            metrics += [F.min(F.to_date("ts")).alias("first"), F.max(F.to_date("ts")).alias("last")]
+        df.observe(obs, *metrics).write.mode("overwrite").parquet(os.path.join(dest, name))
+        seen = obs.get
+        rows.append((name, seen["rows"]))
+        if name == "encounters":
+            first, last = seen["first"], seen["last"]
     manifest = spark.createDataFrame([(n, c, first, last) for n, c in rows], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(dest, MANIFEST))
     return manifest
@@ -67,8 +73,15 @@ def load_bundle(spark: SparkSession, dest: str, names=BUNDLE_TABLES) -> dict[str
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
+
+    One aggregation over both sides: each distinct row sums +1 per copy in
+    ``a`` and -1 per copy in ``b``; any non-zero sum is a difference.
+    """
+    cols = a.columns
+    signed = a.select(*cols, F.lit(1).alias("_sign")).unionByName(
+        b.select(*cols, F.lit(-1).alias("_sign")))
+    return signed.groupBy(*cols).agg(F.sum("_sign").alias("_d")).where(F.col("_d") != 0).isEmpty()
 
 
 def bundle_report(spark: SparkSession, written: dict[str, DataFrame], dest: str) -> DataFrame:
