@@ -211,10 +211,14 @@ def serving_report(tickets: DataFrame, train: DataFrame) -> DataFrame:
         F.struct(F.lit("missing_field").alias("kind"), F.lit(c).alias("name"),
                  F.try_divide(F.col(f"null_{c}"), F.col("n")).cast("double").alias("value"))
         for c in OPTIONAL_FIELDS])))
-    shift = tk.alias("k").crossJoin(tr.alias("r")).select(F.inline(F.array(*[
+    # The training side is a single aggregate row; its null shares enter as literals.
+    base = tr.first()
+    train_share = {name: (base[f"null_{name}"] / base["n"] if base["n"] else None)
+                   for name, _ in SHIFT_FIELDS}
+    shift = tk.select(F.inline(F.array(*[
         F.struct(F.lit("null_shift").alias("kind"), F.lit(name).alias("name"),
-                 (F.try_divide(F.col(f"k.null_{name}"), F.col("k.n")).cast("double")
-                  - F.try_divide(F.col(f"r.null_{name}"), F.col("r.n")).cast("double")).alias("value"))
+                 (F.try_divide(F.col(f"null_{name}"), F.col("n")).cast("double")
+                  - F.lit(train_share[name]).cast("double")).alias("value"))
         for name, _ in SHIFT_FIELDS])))
 
     def levels(df: DataFrame) -> DataFrame:

@@ -181,6 +181,7 @@ def profiles(raw: DataFrame, segments: DataFrame) -> DataFrame:
         *[round_even(F.avg(e), 1).alias(name) for name, e in (
             ("age", F.col("age")), ("visits", F.exp("log_visits") - 1), ("admits", F.col("admits")),
             ("comorbid", F.col("comorbid")), ("recency_days", F.col("recency_days")))])
+    # One row per segment (k rows), so a window over all of them is k rows in one task.
     everyone = Window.partitionBy(F.lit(0))
     tags = [F.when(F.col(c) > F.percentile(F.col(c), 0.5).over(everyone), F.lit(hi)).otherwise(F.lit(lo))
             for c, hi, lo in TAG_RULES]
