@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,21 +37,19 @@ def write_bundle(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -
     """Write each table to ``dest/<name>`` (replacing it) and a manifest beside them.
 
     The manifest holds each table's name and row count, and the first and
-    last date of encounter arrivals.  Counts and dates are observed while the
-    write runs, so no table is scanned a second time.  Returns the manifest.
+    last date of encounter arrivals.  Both are read from the written files:
+    the count needs no column, and the date range reads only ``ts``.
+    Returns the manifest rows.
     """
     rows = []
     first = last = None
     for name, df in tables.items():
-        obs = Observation(f"bundle-{name}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
+        path = os.path.join(dest, name)
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        rows.append((name, written.count()))
         if name == "encounters":
-            metrics += [F.min(F.to_date("ts")).alias("first"), F.max(F.to_date("ts")).alias("last")]
-        df.observe(obs, *metrics).write.mode("overwrite").parquet(os.path.join(dest, name))
-        seen = obs.get
-        rows.append((name, seen["rows"]))
-        if name == "encounters":
-            first, last = seen["first"], seen["last"]
+            first, last = written.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
     manifest = spark.createDataFrame([(n, c, first, last) for n, c in rows], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(dest, MANIFEST))
     return manifest
