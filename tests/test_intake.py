@@ -81,3 +81,23 @@ def test_quarantine_is_every_rejected_row(spark, data_dir):
     assert got.where("reason IS NULL").count() == 0
     _, expected = rows_of_duck(duck_connection(root), TICKET_QUARANTINE_IDS_SQL)
     assert diff_rows(rows_of_spark(got.drop("reason")), expected) is None
+
+
+def test_serving_report_flags_unseen_levels_and_shifts(spark):
+    from wardspark.plans.intake import serving_report
+
+    # Made-up training visits and tickets: one site the model never saw.
+    train = spark.createDataFrame(
+        [("Northgate", "walk_in", 97.0, None, 0.01), ("Eastfield", "ambulance", None, 1.2, None)],
+        "site string, arrival string, spo2 double, lactate_f double, troponin_f double")
+    tickets = spark.createDataFrame(
+        [("Harbor", "walk_in", 96.0, None, None, None), ("Harbor", "walk_in", 95.0, 120.0, 1.1, None),
+         ("Northgate", "drone", 99.0, None, None, 0.02)],
+        "site string, arrival string, spo2 double, sbp double, lactate double, troponin double")
+    got = {(r.kind, r.name): r.value for r in serving_report(tickets, train).collect()}
+    assert got[("unseen_level", "site=Harbor")] == 2.0
+    assert got[("unseen_level", "arrival=drone")] == 1.0
+    assert ("unseen_level", "site=Northgate") not in got
+    assert got[("missing_field", "sbp")] == 2 / 3
+    assert got[("null_shift", "spo2")] == -0.5
+    assert abs(got[("null_shift", "lactate")] - (2 / 3 - 0.5)) < 1e-12

@@ -195,41 +195,44 @@ def score_tickets_batch(spark: SparkSession, root: str, model: PipelineModel | N
 SHIFT_FIELDS = (("spo2", "spo2"), ("lactate", "lactate_f"), ("troponin", "troponin_f"))
 
 
+LEVEL_COLUMNS = ("site", "arrival")
+
+
 def serving_report(tickets: DataFrame, train: DataFrame) -> DataFrame:
     """Missing-field shares, unseen category levels and null-rate shifts.
 
-    One aggregate pass over each side; the unseen levels are an anti join of
-    the tickets' (column, level) counts against the training levels, both of
-    which are bounded by the number of distinct levels.
+    The training side is one aggregate pass: its row count, null counts and
+    the set of levels of each categorical column (bounded by the declared
+    levels).  Those few values enter the ticket-side plan as literals, so the
+    training visits are read once and nothing is joined.
     """
+    base = train.agg(F.count(F.lit(1)).alias("n"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"null_{name}") for name, c in SHIFT_FIELDS],
+                     *[F.collect_set(c).alias(f"levels_{c}") for c in LEVEL_COLUMNS]).first()
+    train_share = {name: (base[f"null_{name}"] / base["n"] if base["n"] else None)
+                   for name, _ in SHIFT_FIELDS}
     tk = tickets.agg(F.count(F.lit(1)).alias("n"),
                      *[F.count_if(F.col(c).isNull()).alias(f"null_{c}")
                        for c in {*OPTIONAL_FIELDS, *[t for t, _ in SHIFT_FIELDS]}])
-    tr = train.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.count_if(F.col(c).isNull()).alias(f"null_{name}") for name, c in SHIFT_FIELDS])
     missing = tk.select(F.inline(F.array(*[
         F.struct(F.lit("missing_field").alias("kind"), F.lit(c).alias("name"),
                  F.try_divide(F.col(f"null_{c}"), F.col("n")).cast("double").alias("value"))
         for c in OPTIONAL_FIELDS])))
-    # The training side is a single aggregate row; its null shares enter as literals.
-    base = tr.first()
-    train_share = {name: (base[f"null_{name}"] / base["n"] if base["n"] else None)
-                   for name, _ in SHIFT_FIELDS}
     shift = tk.select(F.inline(F.array(*[
         F.struct(F.lit("null_shift").alias("kind"), F.lit(name).alias("name"),
                  (F.try_divide(F.col(f"null_{name}"), F.col("n")).cast("double")
                   - F.lit(train_share[name]).cast("double")).alias("value"))
         for name, _ in SHIFT_FIELDS])))
-
-    def levels(df: DataFrame) -> DataFrame:
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in ("site", "arrival")])))
-
-    seen = levels(train).where(F.col("level").isNotNull()).distinct()
-    counts = levels(tickets).where(F.col("level").isNotNull()).groupBy("column", "level").count()
-    unseen = counts.join(seen, ["column", "level"], "left_anti").select(
-        F.lit("unseen_level").alias("kind"), F.concat_ws("=", "column", "level").alias("name"),
-        F.col("count").cast("double").alias("value"))
+    unseen_level = F.lit(False)
+    for c in LEVEL_COLUMNS:
+        known = list(base[f"levels_{c}"])
+        unseen_level = unseen_level | ((F.col("column") == c) & ~F.col("level").isin(*known))
+    levels = tickets.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in LEVEL_COLUMNS])))
+    unseen = levels.where(F.col("level").isNotNull() & unseen_level).groupBy("column", "level") \
+        .count().select(F.lit("unseen_level").alias("kind"),
+                        F.concat_ws("=", "column", "level").alias("name"),
+                        F.col("count").cast("double").alias("value"))
     return missing.unionByName(unseen).unionByName(shift)
 
 
