@@ -8,7 +8,6 @@ literals, so it needs no join and no shuffle of the visits.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
