@@ -195,6 +195,19 @@ def wait_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10_0
         "date", "site", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def wait_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of wait per (date, site), interpolated.
+
+    Beside the approximate dashboard figures, these bound their error.  The
+    exact percentile keeps one counter per distinct wait in a group; waits
+    are stored to one decimal, so a group's state stays small at any volume.
+    """
+    v = curate_visits(Tables(spark, root).encounters).where(F.col("wait_min").isNotNull())
+    q = F.percentile("wait_min", F.array(F.lit(0.5), F.lit(0.9)))
+    return v.groupBy("date", "site").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "date", "site", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
 def revisit_rollup(visits: DataFrame, patients: DataFrame, days: int = 7,
                    placeholder: str = P.PLACEHOLDER_PATIENT) -> DataFrame:
     """Per site-week: visits and revisits within ``days`` of the same patient's previous visit."""
@@ -314,3 +327,9 @@ SELECT site, CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY AS DATE) AS week_st
          / count(*) AS revisit_rate
 FROM s GROUP BY ALL
 """
+
+WAIT_PERCENTILES_EXACT_SQL = f"""WITH {CURRENT_VISITS_SQL}
+SELECT date, site, count(*) AS n, quantile_cont(wait_min, 0.5) AS p50,
+       quantile_cont(wait_min, 0.9) AS p90
+FROM current_visits WHERE wait_min IS NOT NULL GROUP BY date, site
+"""
