@@ -47,10 +47,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word (maximal run without ASCII white space), and the first word of each text."""
+def words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every word (maximal run of bytes that ``space`` doesn't mark), and the first word of each text."""
     solid = np.zeros(len(data) + 1, bool)
-    solid[:-1] = ~SPACE[data]
+    solid[:-1] = ~space[data]
     begins = solid[:-1].copy()
     begins[1:] &= ~solid[:-2]
     ends = solid[:-1] & ~solid[1:]
