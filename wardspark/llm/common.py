@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardspark.session import run_dir
 
 #: Text is hashed and tokenized in slices of about this many bytes, so memory follows the slice and not the batch.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES, SLICE_ROWS = 1 << 21, 20_000
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,7 +37,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         ends = memoryview(sizes.buffers()[1]).cast("q")[sizes.offset : sizes.offset + n + 1] if n else []
         while at < n:
             stop = at + 1
-            while stop < n and ends[stop + 1] - ends[at] <= SLICE_BYTES:
+            while stop < min(n, at + SLICE_ROWS) and ends[stop + 1] - ends[at] <= SLICE_BYTES:
                 stop += 1
             yield batch.slice(at, stop - at)
             at = stop

@@ -8,9 +8,8 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
 * Light: two small sets of given sizes are similar exactly if they share a subset
   of a fixed size.  Each small set lists its subsets of that size, and those
   that list the same one are linked, with no further check.
-* Heavy: larger sets are entered in inverted lists under their first shingles in
-  hash order, as many as similar sets must share one of.  Lists join sets to
-  clusters, and within a cluster all similarities are computed exactly.
+* Heavy: larger sets are entered in inverted lists under their rarest shingles, as
+  many as similar sets must share one of.  Lists join sets to clusters, and within a cluster all similarities are computed exactly.
 
 The boundary is where listing subsets becomes dearer than scanning lists, by the
 sizes and list lengths found in the corpus.  Sets of equal documents are compared once.
@@ -24,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardspark.llm.common import corpus_table, stored, text_slices
@@ -84,7 +83,7 @@ def set_names(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
-    """sid and ``shared``: how many of its lower-half hashes other sets have too (at least; 0 is left out).
+    """sid and ``shared``: how many of its lower-half hashes other sets have too (0 is left out).
 
     Each slice of documents is indexed on the spot and sends one packed entry per
     shingle to the slot for its range of hashes, however many documents hold it.
@@ -101,7 +100,7 @@ def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
             h, first, which, times = np.unique(np.concatenate(list(sets.values())), return_index=True,
                                                return_inverse=True, return_counts=True)
             cuts = np.searchsorted(h, np.arange(slots, dtype=np.uint64) * np.uint64(width)).tolist() + [len(h)]
-            one = np.where(times == 1, owner[first], -1).astype(np.int32)
+            one = np.where(times == 1, owner[first], -1).astype(np.int16)
             again = times[which] > 1
             slot_of = np.searchsorted(cuts[1:], which[again], side="right")
             here = np.zeros((slots, len(sets)), np.int32)
@@ -110,24 +109,32 @@ def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
                           "hashes": pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                           "owners": pa.array([one[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                           "here": pa.array([c.tobytes() for c in here], pa.binary()),
-                          "sids": pa.array([sids.tobytes()] * slots, pa.binary())})
+                          "sids": pa.array([sids.tobytes()] * slots, pa.binary()),
+                          "slice": pa.array([set_id(np.sort(sids.view(np.uint64)))] * slots, pa.int64())})
 
     def counted(rows: pa.Table) -> pa.Table:
         parts = [[np.frombuffer(b, t) for b in rows[c].to_pylist()] for c, t in
-                 (("hashes", np.uint64), ("owners", np.int32), ("here", np.int32), ("sids", np.int64))]
-        begin = np.cumsum([0, *[len(s) for s in parts[3]]])
+                 (("hashes", np.uint64), ("owners", np.int16), ("here", np.int32), ("sids", np.int64))]
+        begin, sids = np.cumsum([0, *[len(s) for s in parts[3]]]), np.concatenate(parts[3])
         owner = np.concatenate([np.where(o >= 0, o + b, -1) for o, b in zip(parts[1], begin)])
         h = np.concatenate(parts[0])
-        order = np.argsort(h, kind="stable")
-        h, owner = h[order], owner[order]
-        same = h[1:] == h[:-1]
-        several = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(h) else np.zeros(0, bool)
-        total = np.concatenate(parts[2]) + np.bincount(owner[several & (owner >= 0)], minlength=begin[-1])
+        total = np.concatenate(parts[2]).astype(np.int64)
+        if len(h):
+            # Copies of one set in several slices don't make its hashes shared; an entry without owner does.
+            order = np.argsort(h, kind="stable")
+            h, owner = h[order], owner[order]
+            runs = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+            sid = sids[owner]
+            shared = (np.minimum.reduceat(sid, runs) != np.maximum.reduceat(sid, runs)) | (np.minimum.reduceat(owner, runs) < 0)
+            shared = np.repeat(shared, np.diff(np.append(runs, len(h))))
+            total += np.bincount(owner[shared & (owner >= 0)], minlength=len(sids))
         found = np.flatnonzero(total)
-        return pa.table({"sid": np.concatenate(parts[3])[found], "shared": total[found].astype(np.int64)})
+        slices = np.repeat(rows["slice"].to_numpy(), np.diff(begin))
+        return pa.table({"sid": sids[found], "slice": slices[found], "shared": total[found]})
 
-    rows = docs.select("text").mapInArrow(posted, "slot int, hashes binary, owners binary, here binary, sids binary")
-    return rows.groupBy("slot").applyInArrow(counted, "sid long, shared long").groupBy("sid").agg(F.sum("shared").alias("shared"))
+    rows = docs.select("text").mapInArrow(posted, "slot int, hashes binary, owners binary, here binary, sids binary, slice long")
+    return rows.groupBy("slot").applyInArrow(counted, "sid long, slice long, shared long") \
+        .groupBy("sid", "slice").agg(F.sum("shared").alias("shared")).groupBy("sid").agg(F.max("shared").alias("shared"))
 
 
 def whole_sets(docs: DataFrame) -> DataFrame:
@@ -175,16 +182,26 @@ def light_links(sets: DataFrame, most: int) -> DataFrame:
 
 
 def list_entries(sets: DataFrame) -> DataFrame:
-    """Entries (h, sid, n) of the inverted lists: so many first hashes that similar sets have one of them in common."""
+    """Entries (h, sid, n, length) of the inverted lists that hold more than one set.
+
+    Each set is entered under its rarest shingles only, as many as similar sets
+    must have one of in common; a passage that many documents share thus makes
+    no list unless it is most of them.  ``length`` is the number of sets with the shingle.
+    """
     def entered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sid, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            size = n - -(-SIMILAR * n // 100) + 1
-            h = [np.frombuffer(raw, np.int64, k) for raw, k in zip(batch.column(2).to_pylist(), size.tolist())]
-            yield _batch({"h": pa.array(np.concatenate(h) if h else np.zeros(0, np.int64)), "sid": pa.array(np.repeat(sid, size)),
-                          "n": pa.array(np.repeat(n, size))})
+            h = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64)
+            yield _batch({"h": pa.array(h), "sid": pa.array(np.repeat(sid, n)), "n": pa.array(np.repeat(n, n))})
 
-    return sets.select("sid", "n", "hashes").mapInArrow(entered, "h long, sid long, n long")
+    every = sets.select("sid", "n", "hashes").mapInArrow(entered, "h long, sid long, n long")
+    shared = every.join(every.groupBy("h").agg(F.count("*").alias("length")).where("length > 1"), "h")
+    # Shingles of this set alone come first in its order, so they take places without making lists.
+    own = Window.partitionBy("sid")
+    alone = F.col("n") - F.count("*").over(own)
+    places = F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1
+    return shared.withColumn("place", F.row_number().over(own.orderBy("length", "h")) + alone) \
+        .where(F.col("place") <= places).drop("place")
 
 
 def boundary(sizes: dict[int, tuple[int, int]]) -> int:
@@ -295,8 +312,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sets = stored(spark, sets, "sets")
 
     entries = stored(spark, list_entries(sets), "lists")
-    length = entries.groupBy("h").agg(F.count("*").alias("length"))
-    small = entries.where(F.col("n") <= 2 * MOST_LIGHT).join(length, "h").groupBy("n").agg(
+    small = entries.where(F.col("n") <= 2 * MOST_LIGHT).groupBy("n").agg(
         F.count_distinct("sid").alias("sets"), F.sum("length").alias("scanned"))
     light = boundary({r.n: (r.sets, r.scanned) for r in small.collect()})  # one row for each small size
     links = light_links(sets, light).union(heavy_links(sets, entries.where(100 * F.col("n") > SIMILAR * light)))
