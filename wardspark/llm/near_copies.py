@@ -83,10 +83,11 @@ def set_names(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
-    """sid and ``shared``: how many of its lower-half hashes other sets have too (0 is left out).
+    """sid and ``shared``: how many of its lower-half hashes other sets have too.
 
     Each slice of documents is indexed on the spot and sends one packed entry per
     shingle to the slot for its range of hashes, however many documents hold it.
+    Slots answer each slice with the counts of its sets.
     """
     width = -(-(2**63) // slots)
 
@@ -96,45 +97,49 @@ def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
             if not sets:
                 continue
             sids = np.fromiter(sets, np.int64, len(sets))
-            owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets.values()])
+            name = set_id(mixed(sids.view(np.uint64) + np.arange(len(sids), dtype=np.uint64)))  # by content and order
+            owner = np.repeat(np.arange(len(sets), dtype=np.int16), [len(s) for s in sets.values()])
             h, first, which, times = np.unique(np.concatenate(list(sets.values())), return_index=True,
                                                return_inverse=True, return_counts=True)
-            cuts = np.searchsorted(h, np.arange(slots, dtype=np.uint64) * np.uint64(width)).tolist() + [len(h)]
+            here = np.bincount(owner[times[which] > 1], minlength=len(sets))
             one = np.where(times == 1, owner[first], -1).astype(np.int16)
-            again = times[which] > 1
-            slot_of = np.searchsorted(cuts[1:], which[again], side="right")
-            here = np.zeros((slots, len(sets)), np.int32)
-            np.add.at(here, (slot_of, owner[again]), 1)
-            yield _batch({"slot": pa.array(np.arange(slots), pa.int32()),
-                          "hashes": pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                          "owners": pa.array([one[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                          "here": pa.array([c.tobytes() for c in here], pa.binary()),
-                          "sids": pa.array([sids.tobytes()] * slots, pa.binary()),
-                          "slice": pa.array([set_id(np.sort(sids.view(np.uint64)))] * slots, pa.int64())})
-
-    def counted(rows: pa.Table) -> pa.Table:
-        parts = [[np.frombuffer(b, t) for b in rows[c].to_pylist()] for c, t in
-                 (("hashes", np.uint64), ("owners", np.int16), ("here", np.int32), ("sids", np.int64))]
-        begin, sids = np.cumsum([0, *[len(s) for s in parts[3]]]), np.concatenate(parts[3])
-        owner = np.concatenate([np.where(o >= 0, o + b, -1) for o, b in zip(parts[1], begin)])
-        h = np.concatenate(parts[0])
-        total = np.concatenate(parts[2]).astype(np.int64)
-        if len(h):
-            # Copies of one set in several slices don't make its hashes shared; an entry without owner does.
-            order = np.argsort(h, kind="stable")
-            h, owner = h[order], owner[order]
-            runs = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
-            sid = sids[owner]
-            shared = (np.minimum.reduceat(sid, runs) != np.maximum.reduceat(sid, runs)) | (np.minimum.reduceat(owner, runs) < 0)
-            shared = np.repeat(shared, np.diff(np.append(runs, len(h))))
-            total += np.bincount(owner[shared & (owner >= 0)], minlength=len(sids))
-        found = np.flatnonzero(total)
-        slices = np.repeat(rows["slice"].to_numpy(), np.diff(begin))
-        return pa.table({"sid": sids[found], "slice": slices[found], "shared": total[found]})
-
-    rows = docs.select("text").mapInArrow(posted, "slot int, hashes binary, owners binary, here binary, sids binary, slice long")
-    return rows.groupBy("slot").applyInArrow(counted, "sid long, slice long, shared long") \
-        .groupBy("sid", "slice").agg(F.sum("shared").alias("shared")).groupBy("sid").agg(F.max("shared").alias("shared"))
+            tag = sids.astype(np.int32)[one]
+            cuts = np.searchsorted(h, np.arange(slots, dtype=np.uint64) * np.uint64(width)).tolist() + [len(h)]
+            parts = [(k, h[a:b], one[a:b], tag[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            parts.append((slots + name % slots, sids, here, here[:0]))
+            yield _batch({"slot": pa.array([p[0] for p in parts], pa.int64()), "slice": pa.array([name] * len(parts), pa.int64()),
+                          **{c: pa.array([p[k].tobytes() for p in parts], pa.binary()) for k, c in ((1, "a"), (2, "b"), (3, "c"))}})
+
+    def counted(key: tuple, rows: pa.Table) -> pa.Table:
+        if key[0].as_py() >= slots:
+            return rows.select(["slice", "a", "b"]).append_column("own", pa.array([True] * len(rows)))
+        h, owner, tag = (np.concatenate([np.frombuffer(b, t) for b in rows[c].to_pylist()])
+                         for c, t in (("a", np.uint64), ("b", np.int16), ("c", np.int32)))
+        number = np.repeat(np.arange(len(rows)), [len(b) // 8 for b in rows["a"].to_pylist()])
+        order = np.argsort(h, kind="stable")
+        runs = np.flatnonzero(np.concatenate([[True], np.diff(h[order]) > 0]))
+        # Copies of one set in several slices don't make a hash shared; an entry without owner stands for several sets.
+        shared = (np.minimum.reduceat(tag[order], runs) != np.maximum.reduceat(tag[order], runs)) \
+            | (np.minimum.reduceat(owner[order], runs) < 0)
+        found = order[np.repeat(shared, np.diff(np.append(runs, len(h))))]
+        found = np.sort(found[owner[found] >= 0])
+        cuts = np.searchsorted(number[found], np.arange(len(rows) + 1))
+        back = [np.unique(owner[found[a:b]], return_counts=True) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"slice": rows["slice"], "a": pa.array([o.tobytes() for o, _ in back], pa.binary()),
+                         "b": pa.array([n.tobytes() for _, n in back], pa.binary()), "own": pa.array([False] * len(rows))})
+
+    def summed(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        own = next(r for r in rows if r["own"])
+        total = np.frombuffer(own["b"], np.int64).copy()
+        for r in rows:
+            if not r["own"]:
+                np.add.at(total, np.frombuffer(r["a"], np.int16), np.frombuffer(r["b"], np.int64))
+        return pa.table({"sid": np.frombuffer(own["a"], np.int64), "shared": total})
+
+    rows = docs.select("text").mapInArrow(posted, "slot long, slice long, a binary, b binary, c binary")
+    answers = rows.groupBy("slot").applyInArrow(counted, "slice long, a binary, b binary, own boolean")
+    return answers.groupBy("slice").applyInArrow(summed, "sid long, shared long").groupBy("sid").agg(F.max("shared").alias("shared"))
 
 
 def whole_sets(docs: DataFrame) -> DataFrame:
