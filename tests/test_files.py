@@ -58,8 +58,7 @@ def test_bundle_is_repeatable_and_tolerates_a_missing_table(spark, tmp_path, sf0
     lo, hi = t.encounters.selectExpr("min(to_date(ts))", "max(to_date(ts))").first()
     assert (manifest.first_date, manifest.last_date) == (lo, hi)
     shutil.rmtree(os.path.join(dest, "encounters"))
-    names = [r[0] for r in rows_of_spark(files.bundle_report(spark, tables, dest))]
-    assert sorted(names) == ["day_seasons", "sites"]
+    assert files.load_bundle(spark, dest) == {}
 
 
 def test_same_rows_counts_multiplicity(spark):

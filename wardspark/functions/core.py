@@ -90,7 +90,7 @@ def acuity_weight(esi: str | Column = "esi", arrival: str | Column = "arrival",
         base = (F.when(e == level, F.lit(w)) if base is None else base.when(e == level, F.lit(w)))
     bump = (F.when(is_true(col_(arrival) == "ambulance"), P.AMBULANCE_BUMP).otherwise(0.0)
             + F.when(is_true(col_(spo2) < P.HYPOXIA_SPO2), P.HYPOXIA_BUMP).otherwise(0.0))
-    return F.least(base + bump, F.lit(1.0))
+    return F.when(base.isNotNull(), F.least(base + bump, F.lit(1.0)))
 
 
 def hour_of(ts: str | Column = "ts") -> Column:

@@ -28,6 +28,10 @@ SITE_DAY_COLUMNS = (
 )
 
 
+#: What the site-day rollup reads of each visit.
+SITE_DAY_INPUTS = ("date", "site", "arrival", "esi", "wait_min", "admit", "los_h")
+
+
 def site_days(visits: DataFrame, seasons: DataFrame) -> DataFrame:
     """One row per observed (date, site) with volume, outcomes and calendar context."""
     admit = F.col("admit")
@@ -55,7 +59,7 @@ def site_days(visits: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def census_frame(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return site_days(curate_visits(t.encounters), t.day_seasons)
+    return site_days(curate_visits(t.encounters, SITE_DAY_INPUTS), t.day_seasons)
 
 
 def daily_census(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +193,7 @@ def approx_cardinality(spark: SparkSession, root: str, rsd: float = 0.01) -> Dat
 
 def wait_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of wait per (date, site)."""
-    v = curate_visits(Tables(spark, root).encounters).where(F.col("wait_min").isNotNull())
+    v = curate_visits(Tables(spark, root).encounters, ("date", "site", "wait_min")).where(F.col("wait_min").isNotNull())
     q = F.percentile_approx("wait_min", [0.5, 0.9], accuracy)
     return v.groupBy("date", "site").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "date", "site", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
@@ -202,7 +206,7 @@ def wait_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
     exact percentile keeps one counter per distinct wait in a group; waits
     are stored to one decimal, so a group's state stays small at any volume.
     """
-    v = curate_visits(Tables(spark, root).encounters).where(F.col("wait_min").isNotNull())
+    v = curate_visits(Tables(spark, root).encounters, ("date", "site", "wait_min")).where(F.col("wait_min").isNotNull())
     q = F.percentile("wait_min", F.array(F.lit(0.5), F.lit(0.9)))
     return v.groupBy("date", "site").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "date", "site", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

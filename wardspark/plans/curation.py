@@ -8,6 +8,8 @@ history of the register.  Every other job reads the current tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,15 +33,20 @@ CURRENT_VISIT_COLUMNS = (
 )
 
 
-def curate_visits(raw: DataFrame) -> DataFrame:
-    """Current visits: the newest version of each visit, typed and cleaned."""
-    latest = latest_per_key(raw, ["encounter_id"], VISIT_VERSION_ORDER)
-    return latest.select(
-        "encounter_id", "ts", "recorded_at", F.to_date("ts").alias("date"), "site",
-        "patient_id", "age", parse_esi("esi").alias("esi"), F.col("esi").alias("esi_raw"),
-        "arrival", "symptoms", "wait_min", "condition", "admit", "los_h",
-        *[nan_to_null(a).alias(a) for a in P.ASSAYS], "note",
-    )
+def curate_visits(raw: DataFrame, columns: Sequence[str] = CURRENT_VISIT_COLUMNS) -> DataFrame:
+    """Current visits: the newest version of each visit, typed and cleaned.
+
+    Only ``columns``, the id and the version order are read and shuffled.  Copies
+    that tie in the version order are told apart by the columns read, so a
+    job takes all it needs from one call.
+    """
+    read = {{"date": "ts", "esi_raw": "esi"}.get(c, c) for c in (*columns, "encounter_id", *VISIT_VERSION_ORDER)}
+    latest = latest_per_key(raw.select(*[c for c in ENCOUNTERS.fieldNames() if c in read]), ["encounter_id"], VISIT_VERSION_ORDER)
+    typed = {
+        "date": F.to_date("ts").alias("date"), "esi": parse_esi("esi").alias("esi"), "esi_raw": F.col("esi").alias("esi_raw"),
+        **{a: nan_to_null(a).alias(a) for a in P.ASSAYS},
+    }
+    return latest.select(*[typed.get(c, F.col(c)) for c in CURRENT_VISIT_COLUMNS if c in columns])
 
 
 def current_visits(spark: SparkSession, root: str) -> DataFrame:

@@ -269,13 +269,12 @@ def target_encode_oof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_weights(train: DataFrame, label: str = "admit_int") -> DataFrame:
-    """Row weight n / (classes x class count) from the labelled training rows."""
+    """Row weight n / (2 x class count) from the labelled training rows."""
     lab = train.where(F.col(label).isNotNull())
     counts = lab.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     n = lab.select(F.count(F.lit(1))).scalar()
-    k = counts.select(F.count(F.lit(1))).scalar()
     return lab.join(F.broadcast(counts), label).withColumn(
-        "weight", n / (k * F.col("_c"))).drop("_c")
+        "weight", n / (2 * F.col("_c"))).drop("_c")
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +420,7 @@ FROM enc_split e LEFT JOIN lvl USING (arrival) CROSS JOIN overall WHERE e.split
 BALANCED_CLASS_WEIGHTS_SQL = f"""{_ENC}, {ENC_SPLIT_SQL},
 lab AS (SELECT * FROM enc_split WHERE split = 'train' AND admit_int IS NOT NULL)
 SELECT encounter_id, admit_int,
-       (SELECT count(*) FROM lab) / ((SELECT count(DISTINCT admit_int) FROM lab)
+       (SELECT count(*) FROM lab) / (2
          * count(*) OVER (PARTITION BY admit_int)) AS weight
 FROM lab
 """

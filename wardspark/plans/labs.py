@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardspark import presets as P
 from wardspark.functions.core import nan_to_null, round_even
-from wardspark.plans.census import SITE_DAYS_SQL, site_days
+from wardspark.plans.census import SITE_DAY_INPUTS, SITE_DAYS_SQL, site_days
 from wardspark.plans.curation import CURRENT_VISITS_SQL, curate_visits
 from wardspark.sources.tables import Tables
 
@@ -327,7 +327,7 @@ def cover(census: DataFrame, stock: DataFrame, conditions: DataFrame, weights: D
 
 def stock_cover(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    census = site_days(curate_visits(t.encounters), t.day_seasons)
+    census = site_days(curate_visits(t.encounters, SITE_DAY_INPUTS), t.day_seasons)
     return cover(census, latest_counts(t.stock_counts), t.conditions, t.protocol_weights)
 
 

@@ -27,7 +27,7 @@ from wardspark.session import materialize
 FEATURES = P.SEGMENT_FEATURES
 K = 4
 STARTS = 10
-MAX_LLOYD_STEPS = 100
+MAX_LLOYD_STEPS = 1000
 
 
 def filled(frame: DataFrame, cols=FEATURES) -> DataFrame:
@@ -86,18 +86,26 @@ def seeded_kmeans(scaled: DataFrame, k: int = K, starts: int = STARTS, cols=FEAT
 
 def lloyd(scaled: DataFrame, centers: list[list[float]], cols=FEATURES,
           max_steps: int = MAX_LLOYD_STEPS) -> tuple[DataFrame, list[list[float]]]:
-    """Assign to nearest centers and move centers to means until nothing moves."""
+    """Assign to nearest centers and move centers to means until nothing moves.
+
+    A segment that loses all its patients starts again at the patient farthest
+    from its own segment's center.  Raises an error if the segments don't settle.
+    """
     for _ in range(max_steps):
         assigned = scaled.withColumn("segment", nearest_segment(centers, cols))
         means = segment_means(assigned, cols)
-        if len(means) < len(centers):
-            break
+        lost = [i for i in range(len(centers)) if i not in means]
+        if lost:
+            own = F.coalesce(*[F.when(F.col("segment") == i, _sq_dist(c, cols)) for i, c in enumerate(centers)])
+            far = assigned.select(*cols, own.alias("_far")).where("_far > 0").distinct().orderBy(F.desc("_far"), *cols)
+            means |= {i: [r[c] for c in cols] for i, r in zip(lost, far.limit(len(lost)).collect())}
+            means |= {i: centers[i] for i in lost if i not in means}  # fewer different patients than segments
         new = [means[i] for i in range(len(centers))]
         if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-12) for c, m in zip(centers, new)
                for a, b in zip(c, m)):
             return assigned, new
         centers = new
-    return scaled.withColumn("segment", nearest_segment(centers, cols)), centers
+    raise RuntimeError(f"the segments didn't settle in {max_steps} steps")
 
 
 def within_ss(assigned: DataFrame, centers: list[list[float]], cols=FEATURES) -> float:

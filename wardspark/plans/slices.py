@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardspark import presets as P
 from wardspark.functions.core import hour_of, is_true, symptom_items, whole_days_between
 from wardspark.operators.sequence import prior_stats
-from wardspark.plans.census import SITE_DAYS_SQL, site_days
+from wardspark.plans.census import SITE_DAY_INPUTS, SITE_DAYS_SQL, site_days
 from wardspark.plans.curation import (
     CURRENT_PATIENTS_SQL, CURRENT_VISITS_SQL, curate_register, curate_visits,
 )
@@ -90,7 +90,7 @@ def modal_condition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_mix(spark: SparkSession, root: str) -> DataFrame:
-    v = _visits(spark, root)
+    v = curate_visits(Tables(spark, root).encounters, ("ts", "arrival"))
     return v.groupBy(hour_of("ts").alias("hour"), "arrival").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -108,7 +108,7 @@ def crosstab(visits: DataFrame, names: list[str], row: str = "site",
 
 def crosstab_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return crosstab(curate_visits(t.encounters), _condition_names(t.conditions))
+    return crosstab(curate_visits(t.encounters, ("site", "condition")), _condition_names(t.conditions))
 
 
 def pivot_rate(visits: DataFrame, hours: range = range(24)) -> DataFrame:
@@ -140,7 +140,7 @@ def dense_grid(visits: DataFrame, sites: DataFrame, conditions: DataFrame,
 
 def dense_site_condition_grid(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return dense_grid(curate_visits(t.encounters), t.sites, t.conditions)
+    return dense_grid(curate_visits(t.encounters, ("site", "condition", "esi")), t.sites, t.conditions)
 
 
 def share_above_group_mean(visits: DataFrame, group: str = "site", value: str = "wait_min"):
@@ -196,7 +196,7 @@ def profile(raw: DataFrame) -> DataFrame:
         f"stack({len(fields)}, {args}) AS (pos, column_name, type, nulls)"))
     return long.select(F.col("pos").cast("int"), "column_name", "type",
                        F.col("_rows").alias("rows"), "nulls",
-                       (F.col("nulls") / F.col("_rows")).alias("null_share"))
+                       F.try_divide("nulls", "_rows").alias("null_share"))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +221,7 @@ def box_stats(visits: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def wait_box_stats(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return box_stats(curate_visits(t.encounters), t.day_seasons)
+    return box_stats(curate_visits(t.encounters, ("date", "esi", "wait_min")), t.day_seasons)
 
 
 CORR_COLUMNS = ("encounters", "admit_rate", "avg_wait", "late_triage_rate", "avg_los",
@@ -252,7 +252,7 @@ def correlation_matrix(frame: DataFrame, columns=CORR_COLUMNS) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return correlation_matrix(site_days(curate_visits(t.encounters), t.day_seasons))
+    return correlation_matrix(site_days(curate_visits(t.encounters, SITE_DAY_INPUTS), t.day_seasons))
 
 
 def correlation_by_group(frame: DataFrame, x: str = "encounters", y: str = "avg_wait",
@@ -268,7 +268,7 @@ def correlation_by_group(frame: DataFrame, x: str = "encounters", y: str = "avg_
 
 def corr_by_site(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return correlation_by_group(site_days(curate_visits(t.encounters), t.day_seasons))
+    return correlation_by_group(site_days(curate_visits(t.encounters, SITE_DAY_INPUTS), t.day_seasons))
 
 
 def column_cohorts(visits: DataFrame, cohorts: dict[str, Column]) -> DataFrame:
@@ -564,7 +564,7 @@ def cooccurrence(visits: DataFrame) -> DataFrame:
     Pairs are generated inside each visit's own short symptom list and then
     aggregated with partial counts.
     """
-    items = F.array_distinct(symptom_items("symptoms"))
+    items = F.sort_array(F.array_distinct(symptom_items("symptoms")))
     v = visits.select("condition", items.alias("items")).where(F.col("items").isNotNull())
     n = F.size("items")
     pairs = F.flatten(F.transform(
@@ -833,7 +833,7 @@ SYMPTOM_COOCCURRENCE_SQL = f"""{_CV},
 raw AS (SELECT condition,
                list_filter(list_transform(string_split(symptoms, '|'), lambda x: lower(trim(x))), lambda x: x <> '') AS l
         FROM current_visits WHERE symptoms IS NOT NULL),
-v AS (SELECT condition, list_filter(l, lambda x, i: list_position(l, x) = i) AS items FROM raw),
+v AS (SELECT condition, list_sort(list_distinct(l)) AS items FROM raw),
 idx AS (SELECT condition, items, unnest(range(1, len(items) + 1)) AS i FROM v),
 pairs AS (SELECT condition, items[i] AS a, items[j] AS b
           FROM (SELECT condition, items, i, unnest(range(i + 1, len(items) + 1)) AS j FROM idx)),

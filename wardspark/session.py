@@ -1,8 +1,9 @@
 """Session helpers: where jobs write their tables and checkpoints.
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``.
-A session without that setting (a laptop or a test) gets a fresh folder of its
-own under the system temporary directory.
+A local session without that setting (a laptop or a test) gets a fresh folder of
+its own under the system temporary directory; on a cluster, where executors
+couldn't share that folder, the setting is required.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set for this session if unset."""
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share; the master is {master}")
         path = tempfile.mkdtemp(prefix="wardspark-")
         spark.conf.set(CHECKPOINT_KEY, path)
     sc = spark.sparkContext

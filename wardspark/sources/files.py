@@ -60,13 +60,19 @@ def read_manifest(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def load_bundle(spark: SparkSession, dest: str, names=BUNDLE_TABLES) -> dict[str, DataFrame]:
-    """Read every table of a bundle with its declared schema; missing tables are skipped."""
+    """Read every table of a bundle with its declared schema; missing tables are skipped.
+
+    Without its encounters a bundle is no bundle, and nothing is loaded.
+    """
     out = {}
     for name in names:
         try:
             out[name] = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(dest, name))
-        except AnalysisException:
-            continue
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            if name == "encounters":
+                return {}
     return out
 
 
@@ -146,6 +152,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     df.write.mode("overwrite").option("header", "true").option("nullValue", "") \
         .option("quote", '"').option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .option("timestampNTZFormat", ISO_TIMESTAMP).csv(path)
 
 
