@@ -66,33 +66,37 @@ class Model:
                          np.bincount(owner, self.known[bucket], len(found))], axis=1)
 
 
+def document_grams(texts: list[str], at_once: int = 64) -> Iterator[np.ndarray]:
+    """Buckets of all n-grams of each text, repeated as often as they occur; only ``at_once`` texts are held."""
+    for k in range(0, len(texts), at_once):
+        data, at = text_bytes(pa.array(texts[k : k + at_once]))
+        data = LOWER[data]
+        begin, end, first = words(data, at, _GAP)
+        _, where, word = np.unique(hashes(data, begin, end), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        bucket, owner = grams([raw[a:b] for a, b in zip(begin[where].tolist(), end[where].tolist())])
+        bucket, size = bucket[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(where))
+        start = np.cumsum(size) - size
+        for a, b in zip(first, first[1:]):
+            yield gathered(bucket, start[word[a:b]], size[word[a:b]])[0]
+
+
 def train(texts: list[str], toxic: np.ndarray) -> Model:
     """Fit embeddings and softmax to whole texts with labels 0 and 1, by full-batch Adam steps."""
     if not len(texts):
         return Model(np.zeros(BUCKETS), np.zeros(BUCKETS, bool), -10.0)
-    data, at = text_bytes(pa.array(texts))
-    data = LOWER[data]
-    begin, end, first = words(data, at, _GAP)
-    _, where, word = np.unique(hashes(data, begin, end), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    bucket, owner = grams([raw[a:b] for a, b in zip(begin[where].tolist(), end[where].tolist())])
-    mean = np.zeros((len(texts), MOST_GRAMS), np.float32)
-    order = np.argsort(owner, kind="stable")
-    bucket, per_word = bucket[order], np.bincount(owner, minlength=len(where))
-    at_word = np.cumsum(per_word) - per_word
     found_in = np.zeros(BUCKETS, np.int64)
-    by_text = [gathered(bucket, at_word[w], per_word[w])[0] for w in (word[a:b] for a, b in zip(first, first[1:]))]
-    for own in by_text:
+    for own in document_grams(texts):
         found_in[np.unique(own)] += 1
     names = np.argsort(-found_in, kind="stable")[:MOST_GRAMS]
     names = names[found_in[names] >= max(2, LEAST_SHARE * len(texts))]
     column = np.full(BUCKETS, -1)
     column[names] = np.arange(len(names))
-    for row, own in zip(mean, by_text):
+    mean = np.zeros((len(texts), len(names)), np.float32)
+    for row, own in zip(mean, document_grams(texts)):
         own = column[own]
         own = own[own >= 0]
-        row[:] = np.bincount(own, minlength=MOST_GRAMS) / max(1, len(own))
-    mean = mean[:, : len(names)]
+        row[:] = np.bincount(own, minlength=len(names)) / max(1, len(own))
 
     draw = np.random.default_rng(8)
     p = {"vectors": draw.normal(0, 0.1, (len(names), DIMENSIONS)), "softmax": draw.normal(0, 1, (DIMENSIONS, 2)),
