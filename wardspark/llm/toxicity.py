@@ -25,10 +25,10 @@ from wardspark.llm.spans import LOWER, WordMemory, gathered, hashes, text_bytes,
 #: Labelled documents of each class that the model learns from, chosen by a hash of doc_id.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
 BUCKETS, DIMENSIONS, GRAM_BYTES = 1 << 18, 4, (3, 4, 5, 6)
-#: N-grams in a smaller share of the sample's documents are left out (they would only name single documents), and so are
-#: the less frequent ones beyond ``MOST_GRAMS``.
-LEAST_SHARE, MOST_GRAMS = 0.03, 12_000
-STEPS, RATE, DECAY = 300, 0.05, 5e-3
+#: N-grams in a smaller share of the sample's documents are left out (they would only name single documents); of the
+#: others, those whose share differs most between the two classes are kept.
+LEAST_SHARE, MOST_GRAMS = 0.01, 6000
+STEPS, RATE, DECAY = 300, 0.05, 1e-2
 TOXIC_FROM = 0.3
 
 #: Words end at any ASCII character that is no letter or digit.
@@ -85,11 +85,15 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     """Fit embeddings and softmax to whole texts with labels 0 and 1, by full-batch Adam steps."""
     if not len(texts):
         return Model(np.zeros(BUCKETS), np.zeros(BUCKETS, bool), -10.0)
-    found_in = np.zeros(BUCKETS, np.int64)
-    for own in document_grams(texts):
-        found_in[np.unique(own)] += 1
-    names = np.argsort(-found_in, kind="stable")[:MOST_GRAMS]
-    names = names[found_in[names] >= max(2, LEAST_SHARE * len(texts))]
+    found_in = np.zeros((2, BUCKETS))
+    for label, own in zip(toxic.astype(int), document_grams(texts)):
+        found_in[label, np.unique(own)] += 1
+    both = found_in.sum(axis=0)
+    share = found_in / np.maximum(np.bincount(toxic.astype(int), minlength=2), 1)[:, None]
+    telling = np.abs(share[1] - share[0]) / np.sqrt(np.maximum(both, 1))
+    telling[both < max(2, LEAST_SHARE * len(texts))] = -1
+    names = np.argsort(-telling, kind="stable")[:MOST_GRAMS]
+    names = names[telling[names] >= 0]
     column = np.full(BUCKETS, -1)
     column[names] = np.arange(len(names))
     mean = np.zeros((len(texts), len(names)), np.float32)
