@@ -37,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    others = near_copies.near_copy_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    groups = stored(spark, near_copies.near_copy_groups(docs), "near-copies")
+    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

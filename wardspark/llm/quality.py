@@ -63,8 +63,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     df = with_repeated_words(df)
     kept_chars = F.length(_without(F.col("clean_text"), OTHER_SPACE + " "))
     base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    # Always true, but Spark can't move a filter on ``kept`` below it, where it would compute the windows again for each word.
+    here = F.monotonically_increasing_id() >= 0
     return df.withColumn("base_failed", base).withColumn(
-        "kept", ~F.col("base_failed") & (kept_chars >= (1 - MOST_LOST) * F.col("word_chars"))).drop("_words")
+        "kept", here & ~F.col("base_failed") & (kept_chars >= (1 - MOST_LOST) * F.col("word_chars"))).drop("_words")
 
 
 def with_repeated_words(df: DataFrame) -> DataFrame:
