@@ -35,6 +35,8 @@ SHINGLE_WORDS, SIMILAR = 5, 80
 MOST_LIGHT = 24
 #: Members of a cluster compared in one task with as many others.
 BLOCK = 1000
+#: 64-bit words of the bitmap that picks documents out before a join: 8 MB at most, whatever the corpus.
+BITMAP_WORDS = 1 << 20
 _COEFFICIENTS = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HALF = np.uint64(2**63)
 
@@ -153,6 +155,20 @@ def whole_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(given, "sid long, n long, hashes binary")
 
 
+def chosen_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, without a shuffle of most other texts.
+
+    A bitmap of hashed ids goes to every task and lets few others through; the
+    join then decides.  It has a fixed largest size; a fuller one only lets more through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * BITMAP_WORDS))
+    bits = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("_word")) \
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("_bits"))
+    likely = docs.withColumn("_place", place).withColumn("_word", F.expr("_place div 64")) \
+        .join(F.broadcast(bits), "_word").where(F.getbit("_bits", F.expr("int(_place % 64)")) == 1)
+    return likely.select(*docs.columns).join(ids.select("doc_id").distinct(), "doc_id")
+
+
 def partner_sizes(n: int) -> list[tuple[int, int]]:
     """Sizes a similar set can have, and how many shingles both must then share."""
     return [(m, c) for m in range(-(-SIMILAR * n // 100), 100 * n // SIMILAR + 1)
@@ -312,7 +328,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     candidates = distinct.join(shared_shingles(docs, slots), "sid", "left") \
         .where(F.coalesce("shared", F.lit(0)) >= F.col("low") - spare).select("doc_id", "sid")
     candidates = stored(spark, candidates, "candidates")
-    sets = whole_sets(docs.join(candidates.select("doc_id").distinct(), "doc_id")) \
+    sets = whole_sets(chosen_documents(docs, candidates)) \
         .join(candidates.select("sid"), "sid", "left_semi").dropDuplicates(["sid"])
     sets = stored(spark, sets, "sets")
 
