@@ -4,7 +4,8 @@
 the rows are range-partitioned on the order column, each range computes its
 own totals, the (few) range totals are turned into offsets, and every row adds
 its range's offset to a running sum inside its range.  The largest unit any
-task holds is one range, whose size the range partitioner keeps even.
+task holds is one range, whose size the range partitioner keeps even.  The ranged
+rows are written once and read twice, so both steps see the same ranges.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardspark.session import materialize
+
 
 def running_totals(df: DataFrame, order: str, values: Sequence[str], descending: bool = True,
                    ranges: int | None = None, suffix: str = "_cum") -> DataFrame:
@@ -23,7 +26,7 @@ def running_totals(df: DataFrame, order: str, values: Sequence[str], descending:
     """
     key = F.col(order).desc() if descending else F.col(order).asc()
     n = ranges or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, key).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.sparkSession, df.repartitionByRange(n, key).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))

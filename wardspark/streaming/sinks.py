@@ -47,12 +47,16 @@ def read_batches(spark: SparkSession, dest: str) -> DataFrame:
 def _versions(spark: SparkSession, dest: str) -> DataFrame | None:
     try:
         return spark.read.parquet(dest)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise  # a damaged folder must not restart the totals from zero
         return None
 
 
 def latest_before(spark: SparkSession, dest: str, batch_id: int | None = None) -> DataFrame | None:
     """The newest version under ``dest`` older than ``batch_id`` (any when None)."""
+    if batch_id == 0:
+        return None  # a first batch that failed midway may have left a folder without data
     snaps = _versions(spark, dest)
     if snaps is None:
         return None
