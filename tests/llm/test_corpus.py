@@ -145,6 +145,15 @@ def test_personal_data_is_replaced_alike(spark):
     assert [r.text for r in got[2:]] == [None, "nothing here", "nothing here"] and got[0].n_entities == 3
 
 
+def test_secrets_in_capitals_are_replaced(spark):
+    # Made-up tokens.
+    tokens = ["9233A8ECF7C5B09F" * 2 + "E5", "9233a8ecf7c5b09f" * 2, "9233A8ecF7c5b09f" * 2]
+    rows = spark.createDataFrame([(k, f'KEY = "{t}"') for k, t in enumerate(tokens)], "doc_id long, text string")
+    got = [r.text[7:-1] for r in personal_data.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    assert not set(got) & set(tokens) and [len(t) for t in got] == [len(t) for t in tokens]
+    assert re.fullmatch("[0-9A-F]+", got[0]) and re.fullmatch("[0-9a-f]+", got[1])
+
+
 def test_license_wording(spark):
     rows = spark.createDataFrame([(1, "Text.\nReleased under the MIT License."), (2, "Released under the old MIT License."), (3, None)],
                                  "doc_id long, text string")

@@ -23,7 +23,7 @@ WOMEN = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|Госпожа"
 #: In order of preference where two could begin at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"\b(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,}\b",
+    "secret": r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
     "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}\b|\+\d{1,3}(?:[ -]?\d{2,4}){2,4}\b",
     "number": r"\b\d(?:[ -]?\d){12,18}\b|\b\d{3}-\d{2}-\d{4}\b",
@@ -31,7 +31,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Texts without any of these hold none of the entities, and are spared the full pattern.
-HINT = r"@|\d[ .-]?\d[ .-]?\d|[0-9a-f]{16}|\.\d+\.\d|" + f"(?:{MEN}|{WOMEN}) "
+HINT = r"@|\d[ .-]?\d[ .-]?\d|[0-9A-Fa-f]{16}|\.\d+\.\d|" + f"(?:{MEN}|{WOMEN}) "
 
 GIVEN = {
     ("m", "latin"): ("Adam", "Bruno", "Carl", "Diego", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Marco", "Noel"),
@@ -85,6 +85,7 @@ def surrogate(kind: Column, entity: Column, gender: Column, attempt: Column, key
     phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), stream))
     secret = F.rpad(F.lit(""), F.length(entity), stream)
     hexed = F.when(F.length(entity) <= 128, F.substring(stream, F.lit(1), F.length(entity))).otherwise(secret)
+    hexed = F.when(entity.rlike("[a-f]"), hexed).otherwise(F.upper(hexed))
 
     def named(script: str) -> Column:
         given = F.when(gender == "f", F.array(*map(F.lit, GIVEN["f", script]))).otherwise(F.array(*map(F.lit, GIVEN["m", script])))
