@@ -161,6 +161,20 @@ def test_license_wording(spark):
     assert got == [(1, 1, "MIT", "", True), (2, 0, "MIT", "old", False)]
 
 
+def test_license_notices_within_text():
+    matcher = licenses.Matcher(licenses.TEMPLATES)
+    wrapped = licenses.TEMPLATES["MIT"][1].replace("copy of", "copy\nof").replace("the rights", "the\nrights")
+    for text, expected in {
+        "(c) 2024 Example Media Group GmbH. All rights reserved.": [(0, "reserved", True)],
+        "Much has been said about this work before.\nMore will be. Released under\nthe MIT License.": [(1, "MIT", True)],
+        "Notes\n" + wrapped: [(1, "MIT", True)],
+        "Permission is hereby granted, free of charge": [(0, "MIT", True)],
+        "Licensed under CC BY-SA 4.0. All rights reserved.": [(0, "CC-BY-SA-4.0", True), (0, "reserved", True)],
+        "A table was reserved for all of us.": [],
+    }.items():
+        assert [(line, name, exact) for line, name, _, _, _, exact, _ in matcher.find(text)] == expected
+
+
 def test_toxicity_on_held_out_documents():
     draw = random.Random(5)
     plain = ["".join(draw.choices("aeioulnrst", k=5)) for _ in range(200)]

@@ -1,16 +1,20 @@
 """Find license notices and say how their wording differs from the known ones.
 
-A line that could be a notice is compressed once plainly and once with each
-template as a raw zstandard dictionary.  The template that saves most is the
-best guess, and an exact comparison of words then confirms it or lists what was
-added and left out.
+A notice can be a line of its own, part of a longer one, or run over several
+lines, so texts are compared word by word.  Around words that a known wording
+uses, the span that shares most with it is its notice, if it shares enough.
+Where notices of several licenses overlap, the one with the most words in
+common wins, then the one whose wording, as a raw zstandard dictionary, saves
+most when the notice is compressed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -19,10 +23,23 @@ from pyspark.sql import functions as F
 
 from wardspark.llm.common import corpus_table, text_slices
 
+#: One or several wordings of each license.
 TEMPLATES = {
-    "MIT": "Released under the MIT License.",
+    "MIT": (
+        "Released under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "Permission is hereby granted, free of charge",
+    ),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+    ),
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -30,77 +47,171 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "reserved": "All rights reserved.",
 }
-#: Only lines with one of these can be notices.
-HINT = r"(?i)licen[cs]|copyright|rights reserved|redistribution|public domain"
-#: A winner must share this part of its words with the line.
+#: A notice shares this part of its words, and of the known wording's.
 LEAST_SHARED = 0.6
+#: Words too common to look around, unless a wording has hardly any others.
+COMMON = frozenset("a all and any are as by can for in is it of or so the this to under use with you".split())
 
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+_STOP = re.compile(r"[.!?](?:\s|$)|\n")
+
+
+class Wording(NamedTuple):
+    license: str
+    words: list[str]
+    distinct: frozenset[str]
+    telling: frozenset[str]
+    #: Telling words that every notice of this wording has at least.
+    least: int
+    #: Shared words that a notice has at least, and all words at most.
+    shared: int
+    reach: int
+
+
+class Notice(NamedTuple):
+    begin: int
+    end: int
+    shared: int
+    left_out: list[str]
+    added: list[str]
+
+
+def wording(name: str, text: str) -> Wording:
+    found = _WORD.findall(text.lower())
+    shared = next(k for k in range(len(found) + 1) if k >= LEAST_SHARED * len(found))
+    telling = [w for w in found if w not in COMMON]
+    least = shared - (len(found) - len(telling))
+    if least < 1:
+        telling, least = found, shared
+    return Wording(name, found, frozenset(found), frozenset(telling), least, shared, int(len(found) / LEAST_SHARED))
 
 
 class Matcher:
-    """Compares blocks with license templates."""
-
-    def __init__(self, templates: Mapping[str, str]):
-        self._words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
-        self._plain = zstandard.ZstdCompressor(level=19)
-        self._packed = {
-            name: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-                text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, text in templates.items()}
-
-    def match(self, block: str) -> tuple[str, int, str, str, bool] | None:
-        """License, bytes saved, words left out, words added and whether the wording is exact; None if none fits.
-
-        Templates are tried by the bytes they save (ties by name).  The first
-        that shares enough words wins; an exact one always comes first.
-        """
-        data, own = block.lower().encode(), _WORD.findall(block.lower())
-        size = len(self._plain.compress(data))
-        ranked = sorted((len(c.compress(data)) - size, name) for name, c in self._packed.items())
-        best = None
-        for saved, name in ranked:
-            theirs = self._words[name]
-            steps = SequenceMatcher(None, theirs, own, autojunk=False).get_opcodes()
-            shared = sum(b - a for kind, a, b, *_ in steps if kind == "equal")
-            left_out = [w for kind, a, b, _, _ in steps if kind != "equal" for w in theirs[a:b]]
-            added = [w for kind, _, _, a, b in steps if kind != "equal" for w in own[a:b]]
-            if not left_out and not added:
-                return name, -saved, "", "", True
-            if best is None and saved < 0 and shared >= LEAST_SHARED * max(len(theirs), len(own)):
-                best = name, -saved, " ".join(left_out), " ".join(added), False
-        return best
-
-
-def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
-    """One row per license notice: doc_id, line (from 0), license, saved_bytes, left_out, added, exact and the notice.
-
-    Whole texts are scanned and only lines that hold a hint are compressed.
-    A null or empty text has no notices; repeated lines and rows are all reported.
+    """Finds the notices of known wordings in texts."""
+
+    def __init__(self, templates: Mapping[str, str | Sequence[str]]):
+        texts = [(name, t) for name, own in templates.items() for t in ([own] if isinstance(own, str) else own)]
+        self._wordings = [wording(*t) for t in texts]
+        self._by_word: dict[str, list[int]] = {}
+        for k, w in enumerate(self._wordings):
+            for word in w.telling:
+                self._by_word.setdefault(word, []).append(k)
+        plain = zstandard.ZstdCompressor(level=19)
+        packed = [zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
+            t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, t in texts]
+
+        @lru_cache(100_000)
+        def saved(k: int, notice: str) -> int:
+            data = notice.lower().encode()
+            return len(plain.compress(data)) - len(packed[k].compress(data))
+
+        self._saved = saved
+
+    def find(self, text: str) -> list[tuple[int, str, int, str, str, bool, str]]:
+        """Line, license, bytes saved, words left out, words added, whether the wording is exact, and text of each notice."""
+        places = [m.span() for m in _WORD.finditer(text)]
+        own = [text[a:b].lower() for a, b in places]
+        near: dict[int, list[int]] = {}
+        for i, word in enumerate(own):
+            for k in self._by_word.get(word, ()):
+                near.setdefault(k, []).append(i)
+        found = []
+        for k, at in near.items():
+            for n in _notices(self._wordings[k], own, at, lambda i: bool(_STOP.search(text, places[i][1], places[i + 1][0] + 1))):
+                notice = _shown(text, places[n.begin][0], places[n.end - 1][1])
+                saved, differ = self._saved(k, notice), len(n.left_out) + len(n.added)
+                if saved > 0 or not differ:
+                    found.append((differ - n.shared, -saved, self._wordings[k].license, n, notice))
+        taken: list[tuple] = []
+        covered: set[int] = set()
+        for _, saved, name, n, notice in sorted(found):
+            if covered.isdisjoint(range(n.begin, n.end)):
+                covered.update(range(n.begin, n.end))
+                taken.append((n.begin, name, -saved, n, notice))
+        return [(text.count("\n", 0, places[begin][0]), name, saved, " ".join(n.left_out), " ".join(n.added),
+                 not n.left_out and not n.added, notice) for begin, name, saved, n, notice in sorted(taken)]
+
+
+def _shown(text: str, begin: int, end: int) -> str:
+    """The notice between two places with the punctuation behind it; whole lines where it has all their words."""
+    first, last = text.rfind("\n", 0, begin) + 1, text.find("\n", end)
+    last = len(text) if last < 0 else last
+    if not _WORD.search(text, first, begin) and not _WORD.search(text, end, last):
+        return text[first:last]
+    while end < last and not text[end].isspace() and not text[end].isalnum():
+        end += 1
+    return text[begin:end]
+
+
+def _notices(known: Wording, own: list[str], at: list[int], stops_after) -> Iterator[Notice]:
+    """Notices of one wording among the words ``own``, from the places ``at`` of its telling words."""
+    done = 0
+    for j in range(len(at) - known.least + 1):
+        here = at[j]
+        if here < done or at[j + known.least - 1] - here >= known.reach:
+            continue
+        low, high = max(done, here - known.reach), min(len(own), here + known.reach)
+        while sum(w in known.distinct for w in own[low:high]) >= known.shared:
+            n = _best_span(known, own, low, high, stops_after)
+            if n is None:
+                break
+            if n.begin <= here < n.end:
+                yield n
+                done = n.end
+                break
+            # Another notice lies beside this place; it gets its turn at its own words.
+            low, high = (n.end, high) if n.end <= here else (low, n.begin)
+
+
+def _best_span(known: Wording, own: list[str], low: int, high: int, stops_after) -> Notice | None:
+    """The span between two places that shares most with the wording, to the ends of its sentence if it still shares enough."""
+    blocks = SequenceMatcher(None, known.words, own[low:high], autojunk=False).get_matching_blocks()[:-1]
+    best, run, gain = (0, []), [], 0
+    for b in blocks:
+        gap = b.b - run[-1].b - run[-1].size if run else 0
+        run, gain = ([*run, b], gain - gap + b.size) if gain > gap else ([b], b.size)
+        best = max(best, (gain, run), key=lambda x: x[0])
+    run = best[1]
+    shared = sum(b.size for b in run)
+    if not run or shared < known.shared:
+        return None
+    begin, end = low + run[0].b, low + run[-1].b + run[-1].size
+    most = int(shared / LEAST_SHARED + 1e-9)
+    if end - begin > most:
+        return None
+    first, last = begin, end
+    while first > low and last - first <= most and not stops_after(first - 1):
+        first -= 1
+    begin = first if end - first <= most else max(first, begin - run[0].a, end - most)
+    while last < high and last - begin <= most and not stops_after(last - 1):
+        last += 1
+    end = last if last - begin <= most else min(last, end + len(known.words) - run[-1].a - run[-1].size, begin + most)
+    theirs = {i for b in run for i in range(b.a, b.a + b.size)}
+    ours = {low + i for b in run for i in range(b.b, b.b + b.size)}
+    return Notice(begin, end, shared, [w for i, w in enumerate(known.words) if i not in theirs],
+                  [own[i] for i in range(begin, end) if i not in ours])
+
+
+def scan_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES) -> DataFrame:
+    """One row per license notice: doc_id, line (from 0) where it begins, license, saved_bytes, left_out, added, exact and the notice.
+
+    Whole texts are scanned.  A null or empty text has no notices; repeated notices and rows are all reported.
     """
     templates = dict(templates)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, hint = Matcher(templates), re.compile(HINT)
-        known: dict[str, tuple | None] = {}
+        matcher = Matcher(templates)
         names = ["doc_id", "line", "license", "saved_bytes", "left_out", "added", "exact", "notice"]
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.string()]
         for rows in text_slices(batches):
             out = []
             for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                for k, line in enumerate(text.split("\n")):
-                    if hint.search(line):
-                        if line not in known:
-                            if len(known) > 100_000:
-                                known.clear()
-                            known[line] = matcher.match(line)
-                        if known[line]:
-                            out.append((doc, k, *known[line], line))
+                out += [(doc, line, *rest) for line, *rest in matcher.find(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names)
 
-    hinted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").rlike(HINT))
-    return hinted.mapInArrow(found, "doc_id long, line int, license string, saved_bytes int, left_out string, "
-                                    "added string, exact boolean, notice string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+    return texts.mapInArrow(found, "doc_id long, line int, license string, saved_bytes int, left_out string, "
+                                   "added string, exact boolean, notice string")
 
 
 def corpus_licenses(spark: SparkSession, root: str) -> DataFrame:
