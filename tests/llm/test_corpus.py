@@ -79,6 +79,18 @@ def test_quality_measures(docs, texts, empty):
     assert quality.judge_quality(empty).where("kept").count() == 0
 
 
+def test_boilerplate_is_told_from_prose(spark):
+    prose = ["Sie studiert Biologin und Chemie.", "The catalog in the hall lists them.", "They design in the open.",
+             "Visitors sign in at the desk before they see the ward.", "Each partner had a share on paper.",
+             "The newsletter of the society reported the find in May."]
+    boilerplate = ["Sign in", "Log in or register", "Share this on Facebook", "Subscribe to our newsletter", "Privacy Policy",
+                   "Click here to read more", "(c) 2024. All rights reserved.", "This site uses cookies."]
+    rows = spark.createDataFrame([(1, "\n".join(x for pair in zip(prose, boilerplate) for x in pair)), (2, "\n".join(boilerplate))],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.clean_text for r in quality.judge_quality(rows).collect()}
+    assert got == {1: "\n".join(prose), 2: ""}
+
+
 def test_tokenizers_agree(texts, tmp_path):
     column = pa.array(list(texts.values()))
     for name, encoder in (("byte_bpe_50k.json", byte_pairs.ByteEncoder), ("word_bpe_49k.json", token_files.WordEncoder)):

@@ -2,7 +2,7 @@
 
 Each line faces three rules: punctuation (too many of its characters are
 symbols), navigation (items between separators) and boilerplate (a short line
-with a stock phrase of web pages).  Failing lines are removed; a document that
+with a stock phrase of web pages, or mostly made of prompts such as "sign in").  Failing lines are removed; a document that
 loses more than ``MOST_LOST`` of its characters is rejected, as is one that is
 short or repeats itself.  Everything is a column expression over one scan.
 """
@@ -19,9 +19,16 @@ SYMBOLS = "#*$%&|<>"
 #: The punctuation rule counts these; more than one in ten characters of a line fails it.
 LINE_SYMBOLS = SYMBOLS + "{}[]!=~^_\\"
 SEPARATORS = "|•·»›"
+#: Phrases that hardly occur outside boilerplate.
 BOILERPLATE = (
-    "lorem ipsum|enable javascript|cookie (policy|settings)|accept (all )?cookies|uses? cookies|privacy policy"
-    "|terms of (use|service)|all rights reserved|newsletter|share (this )?on|click here|sign (in|up)|log ?in|read more"
+    r"\b(?:lorem ipsum|enable javascript|cookie (?:policy|settings)|accept (?:all )?cookies|uses? cookies"
+    r"|all rights reserved|click here)\b"
+)
+#: Phrases that prose uses too: with the words that go with them on web pages, they must make up most of a line.
+PROMPTS = r"\b(?:privacy policy|terms of (?:use|service)|newsletter|share (?:this )?on|sign (?:in|up)|log ?in|read more)\b"
+WITH_PROMPTS = (
+    r"\b(?:please|subscribe|register|our|your|account|now|today|free|click here"
+    r"|facebook|twitter|linkedin|whatsapp|pinterest|reddit|instagram)\b"
 )
 BOILERPLATE_CHARS = 200
 MOST_LOST = 0.5
@@ -37,7 +44,9 @@ def line_fails(line: Column) -> Column:
     solid = F.length(_without(line, OTHER_SPACE + " "))
     symbols = F.length(line) - F.length(_without(line, LINE_SYMBOLS))
     separators = F.length(line) - F.length(_without(line, SEPARATORS))
-    stock = (F.length(line) <= BOILERPLATE_CHARS) & F.lower(line).rlike(BOILERPLATE)
+    lower = F.lower(line)
+    prose = F.length(_without(F.regexp_replace(lower, f"{PROMPTS}|{WITH_PROMPTS}", ""), OTHER_SPACE + " "))
+    stock = (F.length(line) <= BOILERPLATE_CHARS) & (lower.rlike(BOILERPLATE) | (lower.rlike(PROMPTS) & (2 * prose < solid)))
     return (10 * symbols > solid) | (separators >= 3) | stock
 
 
