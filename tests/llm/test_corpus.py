@@ -166,6 +166,14 @@ def test_secrets_in_capitals_are_replaced(spark):
     assert re.fullmatch("[0-9A-F]+", got[0]) and re.fullmatch("[0-9a-f]+", got[1])
 
 
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    # Made-up addresses and numbers: more of one format than surrogates of that format.
+    found = [("email", f"{'ab'[k % 2]}@firm{k}.com") for k in range(200)] + [("phone", f"+1 {k // 100:02} {k % 100:02}") for k in range(6000)]
+    rows = spark.createDataFrame([(e, kind, None) for kind, e in found], "entity string, kind string, gender string")
+    got = [r.surrogate for r in personal_data.surrogates(rows, "key").collect()]
+    assert len(set(got)) == len(found) and not set(got) & {e for _, e in found}
+
+
 def test_license_wording(spark):
     rows = spark.createDataFrame([(1, "Text.\nReleased under the MIT License."), (2, "Released under the old MIT License."), (3, None)],
                                  "doc_id long, text string")

@@ -78,11 +78,18 @@ def surrogate(kind: Column, entity: Column, gender: Column, attempt: Column, key
     """Keyed replacement of ``entity``; another for each ``attempt``."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 512)
     user = F.substring_index(entity, "@", 1)
-    email = F.concat(_same_format(user, stream), F.lit("@example."),
+    # Later attempts use more characters, so there is always room for another address or number.
+    more = F.sha2(stream, 256)
+    letters = F.transform(F.sequence(F.lit(1), F.least(attempt, F.lit(30))), lambda i: F.substring(
+        F.lit("abcdefghijklmnopqrstuvwxyz"), (_digits(more, 2 * i, 2) % 26 + 1).cast("int"), F.lit(1)))
+    longer = F.when(attempt > 0, F.array_join(letters, "")).otherwise("")
+    # Numbers keep their length as long as most of their format is free.
+    digits = F.when(attempt > 8, F.substring(F.translate(more, "abcdef", "012345"), F.lit(1), F.least(attempt - 8, F.lit(30)))).otherwise("")
+    email = F.concat(_same_format(user, stream), longer, F.lit("@example."),
                      F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), (_digits(stream, 120, 2) % 3 + 1).cast("int")))
     ip = F.concat_ws(".", *[(_digits(stream, 1 + 4 * k, 4) % 254 + 1).cast("string") for k in range(4)])
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (-])", 0)
-    phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), stream))
+    phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), stream), digits)
     secret = F.rpad(F.lit(""), F.length(entity), stream)
     hexed = F.when(F.length(entity) <= 128, F.substring(stream, F.lit(1), F.length(entity))).otherwise(secret)
     hexed = F.when(entity.rlike("[a-f]"), hexed).otherwise(F.upper(hexed))
@@ -99,7 +106,7 @@ def surrogate(kind: Column, entity: Column, gender: Column, attempt: Column, key
 
     name = F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone) \
-        .when(kind == "secret", hexed).when(kind == "number", _same_format(entity, stream)).otherwise(name)
+        .when(kind == "secret", hexed).when(kind == "number", F.concat(_same_format(entity, stream), digits)).otherwise(name)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
