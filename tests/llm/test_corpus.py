@@ -174,6 +174,22 @@ def test_short_addresses_never_run_out_of_surrogates(spark):
     assert len(set(got)) == len(found) and not set(got) & {e for _, e in found}
 
 
+def test_names_and_national_phone_numbers(spark):
+    # Made-up people and numbers.
+    rows = spark.createDataFrame([
+        (1, "Mrs. Anna Lee came. Anna Lee said so; Lee left, and Mrs. Lee's leech stayed."), (2, "Mr. Tom Lee-Smith met Lee-Smith."),
+        (3, "Call 555-123-4567, 030 1234567 or 0171/234 56 78."), (4, "On 01.02.2024 12:30 it was 0.123456789 of 2024-01-02."),
+        (5, "Lee side.")], "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.replace_personal_data(rows, "key").collect()}
+    given, family = re.match(r"Mrs\. (\w+) (\w+) came", got[1].text).groups()
+    assert {given, family}.isdisjoint({"Anna", "Lee"}) and got[1].n_entities == 4
+    assert got[1].text == f"Mrs. {given} {family} came. {given} {family} said so; {family} left, and Mrs. {family}'s leech stayed."
+    assert not re.search("Tom|Lee|Smith", got[2].text)
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4}, 0\d\d \d{7} or 0\d{3}/\d{3} \d\d \d\d\.", got[3].text) and got[3].n_entities == 3
+    assert not re.search("123-4567|1234567|234 56", got[3].text)
+    assert [got[k].text for k in (4, 5)] == [r.text for r in rows.collect()[3:]]
+
+
 def test_license_wording(spark):
     rows = spark.createDataFrame([(1, "Text.\nReleased under the MIT License."), (2, "Released under the old MIT License."), (3, None)],
                                  "doc_id long, text string")

@@ -1,10 +1,12 @@
 """Replace personal data by keyed surrogates of the same kind and format.
 
 Found are e-mail addresses, phone numbers, IP addresses, card and other long
-numbers, secret tokens, and names behind a form of address.  A surrogate comes
-from a keyed hash of what it replaces: digits stay digits, letters stay letters
-of the same case, names keep gender and script.  So one person or number reads
-the same everywhere (coreference), and nobody without the key can go back.
+numbers, secret tokens, and names.  A name is known by a form of address before
+it, and then replaced everywhere in that document.  A surrogate comes from a
+keyed hash of what it replaces: digits stay digits, letters stay letters of the
+same case, names keep gender and script.  Each word of a name has a surrogate of
+its own, so full and family name still go together.  So one person or number
+reads the same everywhere (coreference), and nobody without the key can go back.
 
 Two entities must not get the same surrogate, nor one that is an entity itself.
 All surrogates are checked against each other and against all entities of the
@@ -27,11 +29,16 @@ PATTERNS = {
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
     "phone": r"(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}\b|\+\d{1,3}(?:[ -]?\d{2,4}){2,4}\b",
     "number": r"\b\d(?:[ -]?\d){12,18}\b|\b\d{3}-\d{2}-\d{4}\b",
-    "name": rf"(?<=\b(?:{MEN}|{WOMEN}) )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    # National formats: three groups, or a leading zero and 9 to 12 digits that don't begin with a date.
+    "local phone": r"\b[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}\b"
+                   r"|(?<!\d[.,])\b(?!\d{1,2}[./-]\d{1,2}[./-]\d{4}\b)0[1-9](?:[ /.-]?\d){7,10}\b",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Texts without any of these hold none of the entities, and are spared the full pattern.
-HINT = r"@|\d[ .-]?\d[ .-]?\d|[0-9A-Fa-f]{16}|\.\d+\.\d|" + f"(?:{MEN}|{WOMEN}) "
+#: Texts without any of these hold none of the above, and are spared the full pattern.
+HINT = r"@|\d[ .-]?\d[ .-]?\d|[0-9A-Fa-f]{16}|\.\d+\.\d"
+_NAME_WORD = r"\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)*"
+#: A form of address and the name behind it.
+ADDRESSED = rf"(?<!\p{{L}})(?:{MEN}|{WOMEN}) {_NAME_WORD}(?: {_NAME_WORD})?"
 
 GIVEN = {
     ("m", "latin"): ("Adam", "Bruno", "Carl", "Diego", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Marco", "Noel"),
@@ -45,14 +52,28 @@ SYLLABLES = {
 }
 
 
-def _matched(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+def name_words(addressed: Column) -> Column:
+    """Each word of the names behind forms of address: entity, kind (given or family) and gender."""
+    def words(a: Column) -> Column:
+        own = F.split(F.regexp_replace(a, f"^(?:{MEN}|{WOMEN}) ", ""), " ")
+        gender = F.when(a.rlike(f"^(?:{WOMEN}) "), "f").otherwise("m")
+        return F.transform(own, lambda w, i: F.struct(
+            w.alias("entity"), F.when(i == F.size(own) - 1, "family").otherwise("given").alias("kind"), gender.alias("gender")))
+
+    return F.flatten(F.transform(addressed, words))
+
+
+def with_names(names: Column) -> Column:
+    """The pattern of all entities in a text where ``names`` are words of names; neighbouring ones are one entity."""
+    # In descending order a double name comes before its first part.
+    either = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(r")(?![\p{L}\d])"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\d])"), either, F.lit("(?: "), either, F.lit(")*"))) \
+        .otherwise(ANY)
 
 
 def entity_kind(entity: Column) -> Column:
-    """Which pattern ``entity`` fits."""
-    kinds = [F.when(entity.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items() if k != "name"]
-    return F.coalesce(*kinds, F.lit("name"))
+    """Which pattern ``entity`` fits; null for names."""
+    return F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items()])
 
 
 def _digits(stream: Column, at: Column | int, n: int) -> Column:
@@ -88,7 +109,7 @@ def surrogate(kind: Column, entity: Column, gender: Column, attempt: Column, key
     email = F.concat(_same_format(user, stream), longer, F.lit("@example."),
                      F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), (_digits(stream, 120, 2) % 3 + 1).cast("int")))
     ip = F.concat_ws(".", *[(_digits(stream, 1 + 4 * k, 4) % 254 + 1).cast("string") for k in range(4)])
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (-])", 0)
+    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ (-])|0)", 0)
     phone = F.concat(country, _same_format(F.substring(entity, F.length(country) + 1, F.length(entity)), stream), digits)
     secret = F.rpad(F.lit(""), F.length(entity), stream)
     hexed = F.when(F.length(entity) <= 128, F.substring(stream, F.lit(1), F.length(entity))).otherwise(secret)
@@ -102,10 +123,10 @@ def surrogate(kind: Column, entity: Column, gender: Column, attempt: Column, key
             F.sequence(F.lit(1), F.least(attempt + 2, F.lit(20))),
             lambda i: F.element_at(parts, (_digits(stream, 10 + 3 * i, 3) % len(SYLLABLES[script]) + 1).cast("int"))), ""))
         first = F.element_at(given, (_digits(stream, 1, 3) % 12 + 1).cast("int"))
-        return F.when(entity.contains(" "), F.concat_ws(" ", first, family)).otherwise(family)
+        return F.when(kind == "family", family).when(attempt == 0, first).otherwise(F.concat(first, F.lower(family)))
 
     name = F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone) \
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind.isin("phone", "local phone"), phone) \
         .when(kind == "secret", hexed).when(kind == "number", F.concat(_same_format(entity, stream), digits)).otherwise(name)
 
 
@@ -143,19 +164,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.drop("n_entities")
     none = F.array().cast("array<string>")
-    found = docs.withColumn("_found", F.coalesce(F.when(F.col("text").rlike(HINT), _matched(F.col("text"))), none))
+    addressed = F.coalesce(F.regexp_extract_all("text", F.lit(ADDRESSED), F.lit(0)), none)
+    found = docs.withColumn("_names", name_words(addressed))
+    found = found.withColumn("_any", with_names(F.col("_names.entity")))
+    found = found.withColumn("_found", F.coalesce(F.when(
+        (F.size("_names") > 0) | F.col("text").rlike(HINT), F.regexp_extract_all("text", F.col("_any"), F.lit(0))), none))
     found = found.withColumn("_id", F.when(F.size("_found") > 0, F.sha2("text", 256)))
-    # Gender follows from the form of address before a name's first place in the text.
-    woman = F.rlike("text", F.concat(F.lit(f"(?:{WOMEN}) "), F.col("entity")))
-    pairs = stored(spark, found.where("_id is not null").select("_id", "text", F.explode(F.array_distinct("_found")).alias("entity"))
-                   .withColumn("kind", entity_kind(F.col("entity")))
-                   .select("_id", "entity", "kind", F.when(F.col("kind") == "name", F.when(woman, "f").otherwise("m")).alias("gender"))
-                   .distinct(), "entities")
-    known = surrogates(pairs.groupBy("entity", "kind").agg(F.min("gender").alias("gender")), key)
-    maps = pairs.join(known.select("entity", "surrogate"), "entity").groupBy("_id").agg(
+    others = F.filter(F.transform(F.array_distinct("_found"), lambda e: F.struct(
+        e.alias("entity"), entity_kind(e).alias("kind"), F.lit(None).cast("string").alias("gender"))), lambda e: e["kind"].isNotNull())
+    pairs = stored(spark, found.where("_id is not null").select("_id", F.explode(F.concat("_names", others)).alias("e"))
+                   .select("_id", "e.*").distinct(), "entities")
+    # A word that is a family name anywhere has the surrogate of one everywhere.
+    known = surrogates(pairs.groupBy("entity").agg(F.min("kind").alias("kind"), F.min("gender").alias("gender")), key)
+    maps = pairs.select("_id", "entity").distinct().join(known.select("entity", "surrogate"), "entity").groupBy("_id").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_map"))
-    between = F.split("text", ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.transform("_found", lambda e: F.element_at("_map", e)),
+    between = F.split("text", F.col("_any"), -1)
+
+    def replaced(e: Column) -> Column:
+        return F.coalesce(F.element_at("_map", e), F.array_join(F.transform(F.split(e, " "), lambda w: F.element_at("_map", w)), " "))
+
+    rebuilt = F.array_join(F.zip_with(between, F.transform("_found", replaced),
                                       lambda t, s: F.concat(t, F.coalesce(s, F.lit("")))), "")
     changed = found.where("_id is not null").join(maps, "_id").withColumn("text", rebuilt)
     columns = [*docs.columns, F.size("_found").alias("n_entities")]
