@@ -15,6 +15,10 @@ from wardspark.llm import near_copies, packing, personal_data, quality, toxicity
 from wardspark.llm.common import corpus_table, stored, tokenizer_file
 from wardspark.llm.token_files import WORD_TOKENIZER
 
+#: Documents are removed only if they are more likely toxic than not: a clean one that is removed is lost for good,
+#: while a report (``toxicity.TOXIC_FROM``) can name doubtful ones too.
+REMOVE_TOXIC_FROM = 0.5
+
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``text`` taken from another column, and its length where the documents carry one."""
@@ -32,7 +36,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove documents that the classifier, trained on the labelled ones, finds toxic."""
     model = toxicity.train_on(docs, corpus_table(spark, root, "labels"))
-    return toxicity.score(docs, model).where(F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(docs, model).where(F.col("score") < REMOVE_TOXIC_FROM).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

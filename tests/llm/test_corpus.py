@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wardspark.llm import (
     byte_pairs, fingerprints, licenses, near_copies, packing, personal_data, quality, token_files, toxicity, url_rules,
 )
@@ -224,3 +225,11 @@ def test_toxicity_on_held_out_documents():
     # A misspelling that training never saw still counts.
     assert min(score(text(True)) for _ in range(20)) > max(score(text(False)) for _ in range(20))
     assert score(text(False) + " snarkwurts grumbleflufff") > np.median([score(text(False)) for _ in range(20)])
+
+
+def test_doubtful_documents_are_not_removed_as_toxic(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, 0.1), (2, 0.4), (3, 0.9)], "doc_id long, given double")
+    monkeypatch.setattr(corpus_pipeline, "corpus_table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train_on", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, _: docs.withColumn("score", docs.given))
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()} == {1, 2}
