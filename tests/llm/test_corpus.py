@@ -20,6 +20,7 @@ from wardspark.llm import (
     byte_pairs, fingerprints, licenses, near_copies, packing, personal_data, quality, token_files, toxicity, url_rules,
 )
 from wardspark.llm.common import tokenizer_file
+from wardspark.llm.token_ids import WordEncoder
 
 ODD = [None, "", "  \n ", "one two", "Ünï cødé 日本語 <|endoftext|> don't  stop.\n\tTabs here…", "word " * 3000, "x" * 5000]
 
@@ -54,6 +55,22 @@ def words(text: str) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text)
 
 
+def morse_words() -> tuple[str, str]:
+    """Two different words of 1,024 letters; sums of letters times powers of any one number agree modulo 2**64."""
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    return "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+
+
+def test_patterned_words_stay_apart(spark):
+    one, other = morse_words()
+    docs = spark.createDataFrame([(1, one), (2, other), (3, f"{one} {other}")], "doc_id long, text string")
+    assert [r.component_id for r in near_copies.near_copy_groups(docs).orderBy("doc_id").collect()] == [1, 2, 3]
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    ids, bounds = WordEncoder(tokenizer_file("word_bpe_49k.json")).encode(pa.array([one, other]))
+    assert ids[: bounds[1]].tolist() == tokenizer.encode(one, add_special_tokens=False).ids
+    assert ids[bounds[1] :].tolist() == tokenizer.encode(other, add_special_tokens=False).ids
+
+
 def test_near_copies_match_all_pairs(docs, texts, empty):
     sets = {}
     for k, t in texts.items():

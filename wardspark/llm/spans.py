@@ -1,8 +1,9 @@
 """Words of many texts at once, as byte ranges with 64-bit hashes.
 
 Texts arrive as Arrow strings, whose UTF-8 bytes lie end to end.  NumPy finds
-all words of a slice in a few passes and hashes each from running sums, so a
-word's hash depends on its bytes alone and no Python object is made for it.
+all words of a slice in a few passes and hashes each without making a Python
+object for it.  A hash adds up one random number per byte value times another per
+place in the word, so no pattern of letters makes different words collide.
 ``WordMemory`` then computes something once per distinct word (its token ids,
 its score) and lays the results out in text order.
 """
@@ -15,8 +16,6 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
-_BASE = 0x9E3779B97F4A7C15
-_BACK = pow(_BASE, -1, 2**64)
 #: One odd 64-bit number for each byte value.
 _BYTE = np.random.default_rng(64).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -27,7 +26,15 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_places = np.zeros(0, np.uint64)
+
+
+def _place_numbers(longest: int) -> np.ndarray:
+    """One random odd number for each place in a word; the same ones however many were asked for before."""
+    global _places
+    if len(_places) < longest:
+        _places = np.random.default_rng(65).integers(0, 2**64, max(2 * longest, 1 << 12), np.uint64) | np.uint64(1)
+    return _places
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -63,15 +70,13 @@ def words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> tuple[
 
 def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range."""
-    n = len(data)
-    if len(_powers[0]) <= n:
-        for k, base in enumerate((_BASE, _BACK)):
-            p = np.full(max(2 * n, 1 << 21), base, np.uint64)
-            p[0] = 1
-            _powers[k] = np.multiply.accumulate(p)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers[0][:n], out=total[1:])
-    return mixed((total[end] - total[begin]) * _powers[1][begin])
+    size = end - begin
+    starts = np.zeros(len(size) + 1, np.int64)
+    np.cumsum(size, out=starts[1:])
+    place = np.arange(starts[-1]) - np.repeat(starts[:-1], size)
+    total = np.zeros(starts[-1] + 1, np.uint64)
+    np.cumsum(_BYTE[data[place + np.repeat(begin, size)]] * _place_numbers(int(size.max(initial=0)))[place], out=total[1:])
+    return mixed(total[starts[1:]] - total[starts[:-1]] + size.astype(np.uint64))
 
 
 def gathered(pool: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
