@@ -16,6 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
+_SPREAD = 0xD6E8FEB86659FD93
 #: One odd 64-bit number for each byte value.
 _BYTE = np.random.default_rng(64).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -39,8 +40,16 @@ def _place_numbers(longest: int) -> np.ndarray:
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """``h`` with every bit spread over the whole number (a one-to-one mapping)."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(_SPREAD)
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(_SPREAD)
+    return h ^ (h >> np.uint64(32))
+
+
+def unmixed(h: np.ndarray) -> np.ndarray:
+    """What ``mixed`` made ``h`` of."""
+    back = np.uint64(pow(_SPREAD, -1, 2**64))
+    h = (h ^ (h >> np.uint64(32))) * back
+    h = (h ^ (h >> np.uint64(32))) * back
     return h ^ (h >> np.uint64(32))
 
 
@@ -86,6 +95,15 @@ def gathered(pool: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.nda
     return pool[np.repeat(at - bounds[:-1], size) + np.arange(bounds[-1])], bounds
 
 
+def byte_ranges(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The ranges, which must be in order and apart, as binary values."""
+    edges = np.zeros(2 * len(begin) + 1, np.int64)
+    edges[:-1:2], edges[1::2] = begin, end
+    edges[-1] = end[-1] if len(end) else 0
+    parts = pa.Array.from_buffers(pa.large_binary(), 2 * len(begin), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))])
+    return parts.take(pa.array(np.arange(0, 2 * len(begin), 2)))
+
+
 class WordMemory:
     """Remembers an array for each distinct word.
 
