@@ -31,8 +31,8 @@ PASSAGE, PART = 200, 48
 _CHOICES = PASSAGE - PART + 1
 #: An entry with more different stretches than this is split.
 MOST_STRETCHES = 2000
-#: Bits of each map of entries, 16 MB for any corpus; a fuller map only lets more stretches through.
-MAP_BITS = 1 << 27
+#: Bits of each map of entries, 8 MB for any corpus, built in blocks; a fuller map only lets more stretches through.
+MAP_BITS, MAP_BLOCK = 1 << 26, 1 << 19
 #: Stretches that are sorted together, on average.
 SORTED_TOGETHER = 20_000
 #: Places are numbered in this many bits while entries are chosen; longer texts are taken in overlapping parts.
@@ -90,14 +90,24 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _map_of(entries: DataFrame) -> np.ndarray:
-    """A bitmap of the column ``entry``, hashed to ``MAP_BITS`` places."""
-    place = F.col("entry").bitwiseAND(MAP_BITS - 1)
-    rows = entries.groupBy(F.shiftright(place, 6).alias("word")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, int(entry & 63))")).alias("bits")).toPandas()
-    table = np.zeros(MAP_BITS // 64, np.int64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
+def _maps_of(entries: DataFrame, most_stretches: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bitmaps of hashed entries: all of them, those with stretches of several kinds, and those with more than ``most_stretches`` kinds."""
+    def packed(key: tuple, rows: pa.Table) -> pa.Table:
+        entry, kinds = rows["entry"].to_numpy(), rows["kinds"].to_numpy()
+        out = []
+        for more_than in (0, 1, most_stretches):
+            bits = np.zeros(MAP_BLOCK, bool)
+            bits[entry[kinds > more_than] & (MAP_BLOCK - 1)] = True
+            out.append(pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()))
+        return pa.table([pa.array([key[0].as_py()], pa.int64()), *out], ["block", "met", "several", "many"])
+
+    blocks = entries.groupBy(F.expr(f"(entry & {MAP_BITS - 1}) div {MAP_BLOCK}").alias("block")) \
+        .applyInArrow(packed, "block long, met binary, several binary, many binary")
+    maps = np.zeros((3, MAP_BITS // MAP_BLOCK, MAP_BLOCK // 8), np.uint8)
+    for block, *found in blocks.toLocalIterator():
+        for k, bits in enumerate(found):
+            maps[k, block] = np.frombuffer(bits, np.uint8)
+    return tuple(maps.reshape(3, -1))
 
 
 def _on(table: np.ndarray, entry: np.ndarray) -> np.ndarray:
@@ -105,8 +115,8 @@ def _on(table: np.ndarray, entry: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def entry_maps(docs: DataFrame, most_stretches: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of the entries met more than once, and of those with more than ``most_stretches`` different stretches."""
+def entry_maps(docs: DataFrame, most_stretches: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bitmaps of the entries met more than once: see ``_maps_of``."""
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             _, _, entry, _, span = stretches(*text_bytes(rows.column("text")))
@@ -120,16 +130,16 @@ def entry_maps(docs: DataFrame, most_stretches: int) -> tuple[np.ndarray, np.nda
 
     met = docs.select("text").mapInArrow(entries, "entry long, span long, n long") \
         .groupBy("entry", "span").agg(F.sum("n").alias("n")).groupBy("entry").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    met = stored(docs.sparkSession, met.where("n > 1"), "entries")
-    return _map_of(met), _map_of(met.where(F.col("kinds") > most_stretches))
+    return _maps_of(met.where("n > 1").select("entry", "kinds"), most_stretches)
 
 
-def filed(docs: DataFrame, shared: np.ndarray, split: np.ndarray) -> DataFrame:
-    """The stretches that may repeat: where they are, ``name`` (a digest of the text), and, once in a slice of texts, the text.
+def filed(docs: DataFrame, maps: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """The stretches that may repeat, stored: where they are, and ``name``, a digest of the text.
 
-    ``n`` is the number of equal stretches in the slice on the row that has the text, and 0 on the others.
+    ``n`` is the number of equal stretches in a slice of texts on the first row, and 0 on the others.  That first row
+    has the text too if other stretches with the same entry differ from it.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((shared, split))
+    sent = docs.sparkSession.sparkContext.broadcast(maps)
 
     def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -137,11 +147,11 @@ def filed(docs: DataFrame, shared: np.ndarray, split: np.ndarray) -> DataFrame:
             begin, end, entry, place, _ = stretches(data, at)
             kept = _on(sent.value[0], entry)
             begin, end, entry, place = begin[kept], end[kept], entry[kept], place[kept]
-            alone = _on(sent.value[1], entry)
+            several, alone = _on(sent.value[1], entry), _on(sent.value[2], entry)
             size = np.where(alone, end - begin, 1)
             which = np.repeat(np.arange(len(begin)), size)
             begin = begin[which] + np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size)
-            alone = alone[which]
+            several, alone = (several & ~alone)[which], alone[which]
             end, entry, place = np.where(alone, begin + 1, end[which]), entry[which], place[which]
             raw = data.tobytes()
             names = [blake2b(raw[a : b + PASSAGE - 1], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
@@ -149,16 +159,19 @@ def filed(docs: DataFrame, shared: np.ndarray, split: np.ndarray) -> DataFrame:
             n = [0] * len(names)
             for k, name in enumerate(names):
                 n[first.setdefault(name, k)] += 1
-            text = [raw[a : b + PASSAGE - 1] if c and not s else None for a, b, c, s in zip(begin.tolist(), end.tolist(), n, alone.tolist())]
+            text = [raw[a : b + PASSAGE - 1] if c and s else None for a, b, c, s in zip(begin.tolist(), end.tolist(), n, several.tolist())]
             owner = np.searchsorted(at, begin, side="right") - 1
             # A place on its own is filed under its own bytes.
             own = np.frombuffer(b"".join(names), np.int64)[::2]
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id").take(pa.array(owner)), rows.column("text_hash").take(pa.array(owner)), pa.array(begin - at[owner]),
+                rows.column("doc_id").take(pa.array(owner)), rows.column("text_hash").take(pa.array(owner)), pa.array(begin - at[owner]), pa.array(end - begin),
                 pa.array(names, pa.binary()), pa.array(np.where(alone, own, entry.view(np.int64))), pa.array(place - begin),
-                pa.array(n, pa.int64()), pa.array(text, pa.binary())], ["doc_id", "text_hash", "begin", "name", "entry", "lead", "n", "bytes"])
+                pa.array(n, pa.int64()), pa.array(text, pa.binary())], ["doc_id", "text_hash", "begin", "size", "name", "entry", "lead", "n", "bytes"])
 
-    return docs.mapInArrow(rows_of, "doc_id long, text_hash long, begin long, name binary, entry long, lead long, n long, bytes binary")
+    found = docs.mapInArrow(rows_of, "doc_id long, text_hash long, begin long, size long, name binary, entry long, lead long, n long, bytes binary")
+    found = stored(docs.sparkSession, found, "stretches")
+    sent.destroy()
+    return found
 
 
 class _Compared:
@@ -233,8 +246,7 @@ def repeated(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.ndarr
 def _marks(rows: pa.Table) -> pa.Table:
     """Of each stretch that repeats in part, the places (from its begin) where repeated passages begin, as ranges."""
     texts = rows["bytes"].to_pylist()
-    size = np.array([len(b) - PASSAGE + 1 if b else 1 for b in texts], np.int64)
-    n, entry, lead = (rows[c].to_numpy() for c in ("n", "entry", "lead"))
+    size, n, entry, lead = (rows[c].to_numpy() for c in ("size", "n", "entry", "lead"))
     _, which, kinds = np.unique(entry, return_inverse=True, return_counts=True)
     # Only stretches whose entry has several kinds of text, some of them met once, need sorting.
     sort = np.flatnonzero((kinds[which] > 1) & (np.bincount(which, n == 1)[which] > 0) & ~np.asarray(rows["bytes"].is_null()))
@@ -287,9 +299,9 @@ def without_repeats(docs: DataFrame, most_stretches: int = MOST_STRETCHES) -> Da
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
         .withColumn("text_hash", F.xxhash64("text"))
-    found = stored(spark, filed(docs, *entry_maps(docs, most_stretches)), "stretches")
+    found = filed(docs, entry_maps(docs, most_stretches))
     kinds = stored(spark, found.where("n > 0").groupBy("entry", "name").agg(
-        F.sum("n").alias("n"), F.max("lead").alias("lead"), F.max("bytes").alias("bytes")), "different-stretches")
+        F.sum("n").alias("n"), F.max("size").alias("size"), F.max("lead").alias("lead"), F.max("bytes").alias("bytes")), "different-stretches")
     groups = max(1, kinds.count() // SORTED_TOGETHER)
     marks = kinds.groupBy(F.pmod(F.xxhash64("entry"), F.lit(groups)).alias("_group")) \
         .applyInArrow(_marks, "name binary, marks array<struct<a: long, b: long>>")
