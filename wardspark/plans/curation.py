@@ -18,14 +18,22 @@ from pyspark.sql import functions as F
 from wardspark import presets as P
 from wardspark.functions.core import elapsed_minutes, nan_to_null, ntz_lit, parse_esi
 from wardspark.operators.dedupe import latest_per_key, version_order_sql
-from wardspark.session import run_dir
-from wardspark.sources.tables import ENCOUNTERS, PATIENTS, Tables, read_table
+from wardspark.operators.joins import hot_keys
+from wardspark.session import materialize, run_dir
+from wardspark.sources.stored import StoredTable, same_rows
+from wardspark.sources.tables import PATIENTS, Tables, read_table
 
 # Version order of a visit: latest write wins, then the longer stay and wait.
 VISIT_VERSION_ORDER = ("recorded_at", "los_h", "wait_min")
+# Versions that still tie are told apart by these columns in turn, in every job alike.
+VISIT_TIE_ORDER = ("ts", "site", "esi", "admit", "arrival", "condition", "patient_id", "age", "symptoms", *P.ASSAYS, "note")
+VISIT_COLUMNS = ("encounter_id", *VISIT_VERSION_ORDER, *VISIT_TIE_ORDER)
 # Version order of a registration: latest wins, then payer and home site.
 PATIENT_VERSION_ORDER = ("registered_at", "payer", "home_site")
 
+# Parts of a stored register history, and tasks that share the visits of a patient with very many.
+HISTORY_PARTS, HOT_SLICES = 64, 32
+
 CURRENT_VISIT_COLUMNS = (
     "encounter_id", "ts", "recorded_at", "date", "site", "patient_id", "age", "esi",
     "esi_raw", "arrival", "symptoms", "wait_min", "condition", "admit", "los_h",
@@ -33,18 +41,22 @@ CURRENT_VISIT_COLUMNS = (
 )
 
 
+def visit_versions(raw: DataFrame, columns: Sequence[str] = VISIT_COLUMNS) -> DataFrame:
+    """Ledger rows with ``columns`` in the order in which versions are compared; NaN measurements count as missing."""
+    return raw.select(*[nan_to_null(c).alias(c) if c in P.ASSAYS else F.col(c) for c in columns])
+
+
 def curate_visits(raw: DataFrame, columns: Sequence[str] = CURRENT_VISIT_COLUMNS) -> DataFrame:
     """Current visits: the newest version of each visit, typed and cleaned.
 
-    Only ``columns``, the id and the version order are read and shuffled.  Copies
-    that tie in the version order are told apart by the columns read, so a
-    job takes all it needs from one call.
+    The winner never depends on ``columns``: versions are compared column by column in a fixed order.  Columns
+    behind the last one asked for can't change the others' values, so they are neither read nor shuffled.
     """
-    read = {{"date": "ts", "esi_raw": "esi"}.get(c, c) for c in (*columns, "encounter_id", *VISIT_VERSION_ORDER)}
-    latest = latest_per_key(raw.select(*[c for c in ENCOUNTERS.fieldNames() if c in read]), ["encounter_id"], VISIT_VERSION_ORDER)
+    asked = {{"date": "ts", "esi_raw": "esi"}.get(c, c) for c in columns}
+    read = max(VISIT_COLUMNS.index(c) for c in asked | {VISIT_VERSION_ORDER[-1]}) + 1
+    latest = latest_per_key(visit_versions(raw, VISIT_COLUMNS[:read]), ["encounter_id"], VISIT_VERSION_ORDER)
     typed = {
         "date": F.to_date("ts").alias("date"), "esi": parse_esi("esi").alias("esi"), "esi_raw": F.col("esi").alias("esi_raw"),
-        **{a: nan_to_null(a).alias(a) for a in P.ASSAYS},
     }
     return latest.select(*[typed.get(c, F.col(c)) for c in CURRENT_VISIT_COLUMNS if c in columns])
 
@@ -79,39 +91,56 @@ def esi_quarantine(raw: DataFrame) -> DataFrame:
         "encounter_id", "recorded_at", esi.alias("esi_raw"), reason.alias("reason"))
 
 
-def write_by_date(visits: DataFrame, path: str) -> None:
-    """Write visits as a table partitioned by date, replacing ``path``.
+def curated_table(path: str) -> StoredTable:
+    """The table of current visits stored at ``path``, one part for each date."""
+    return StoredTable(path, "date")
 
-    The rebalance hint shuffles on date before the write, so each date folder
-    gets a few files instead of one per upstream task, and AQE splits a date
-    that holds an outsized share of the rows across several writers.
-    """
-    visits.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
 
+def merge_visits(spark: SparkSession, table: StoredTable, batch: DataFrame) -> bool:
+    """Upsert raw ledger rows into the stored current visits; whether anything had to be written.
 
-def write_curated(visits: DataFrame, quarantine: DataFrame, dest: str) -> tuple[str, str]:
-    """Write current visits partitioned by date and the quarantine beside them.
-
-    The write replaces the destination as a whole, so a rerun (including one
-    after a stopped run) leaves exactly the result of the last complete run.
+    A row replaces the stored version only if it ranks higher.  Only dates that gain, lose or change a visit are
+    written anew, so a repeated batch writes nothing.  The new state counts once its commit record is written: a run
+    that stops earlier leaves the table as it was, and its rerun does the same work again.
     """
-    table = os.path.join(dest, "encounters")
-    bad = os.path.join(dest, "esi_quarantine")
-    write_by_date(visits, table)
-    quarantine.write.mode("overwrite").parquet(bad)
-    return table, bad
-
-
-def read_curated(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CURRENT_VISIT_COLUMNS)
+    incoming = curate_visits(batch)
+    stored = table.read(spark)
+    if stored is None:
+        table.commit(spark, incoming)
+        return True
+    stored = stored.select(*CURRENT_VISIT_COLUMNS)
+    rank = F.struct(*[F.col({"esi": "esi_raw"}.get(c, c)) for c in (*VISIT_VERSION_ORDER, *VISIT_TIE_ORDER)])
+    old = stored.select("encounter_id", F.col("date").alias("_old_date"), rank.alias("_old"))
+    newer = materialize(spark, incoming.withColumn("_new", rank).join(old, "encounter_id", "left")
+                        .where("_old IS NULL OR _new > _old").drop("_old", "_new"))
+    # One row for each date of the calendar at most.
+    dates = [r[0] for r in newer.select(F.explode(F.array_distinct(F.array("date", "_old_date")))).distinct().collect() if r[0]]
+    if not dates:
+        return False
+    kept = stored.where(F.col("date").isin(dates)).join(newer.select("encounter_id"), "encounter_id", "left_anti")
+    table.commit(spark, kept.unionByName(newer.drop("_old_date")), dates)
+    return True
+
+
+def curate_into(spark: SparkSession, raw: DataFrame, dest: str) -> StoredTable:
+    """Bring the curated visits and the quarantine under ``dest`` up to date with the ledger ``raw``.
+
+    Works on an empty folder, after new rows, and after a stopped run alike; a table that is up to date is not written.
+    """
+    table = curated_table(os.path.join(dest, "encounters"))
+    merge_visits(spark, table, raw)
+    quarantine = StoredTable(os.path.join(dest, "esi_quarantine"), "reason")
+    bad = esi_quarantine(raw)
+    before = quarantine.read(spark)
+    if before is None or not same_rows(bad, before.select(*bad.columns)):
+        quarantine.commit(spark, bad, replace=True)
+    return table
 
 
 def curate_encounters(spark: SparkSession, root: str) -> DataFrame:
-    """Job: curate the ledger, write it by date with its quarantine, read it back."""
-    raw = read_table(spark, root, "encounters")
-    dest = run_dir(spark, "curate_encounters")
-    table, _ = write_curated(curate_visits(raw), esi_quarantine(raw), dest)
-    return read_curated(spark, table)
+    """Job: curate the ledger into a table stored by date, with its quarantine, and read it back."""
+    table = curate_into(spark, read_table(spark, root, "encounters"), run_dir(spark, "curate_encounters"))
+    return table.read(spark).select(*CURRENT_VISIT_COLUMNS)
 
 
 def validate_esi(spark: SparkSession, root: str) -> DataFrame:
@@ -119,41 +148,29 @@ def validate_esi(spark: SparkSession, root: str) -> DataFrame:
     return esi_quarantine(read_table(spark, root, "encounters"))
 
 
-def merge_visits(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert raw ledger rows into a current visit table.
-
-    A batch row replaces the stored version only when it ranks higher under
-    the version order, so merging the same batch twice changes nothing.
-    """
-    stored = current.select(*ENCOUNTERS.fieldNames()) if "esi_raw" not in current.columns else (
-        current.withColumn("esi", F.col("esi_raw")).select(*ENCOUNTERS.fieldNames()))
-    return curate_visits(stored.unionByName(batch.select(*ENCOUNTERS.fieldNames())))
-
-
 MERGE_COLUMNS = ("encounter_id", "recorded_at", "site", "patient_id", "esi", "admit",
                  "los_h", "wait_min")
 
 
 def merge_encounter_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Job: load the earlier half of the ledger, then merge the later half twice.
+    """Job: load the earlier half of the ledger, then merge the later half twice; the second time changes nothing.
 
-    The split point is the midpoint of recorded_at.  The initial load is
-    written as a table; each merge writes the next version of that table.
+    The split point is the midpoint of recorded_at.
     """
     raw = read_table(spark, root, "encounters")
     # One-row summary: the split instant, used as a literal so it prunes the scan.
     lo, hi = raw.agg(F.min("recorded_at"), F.max("recorded_at")).first()
-    mid = lo + (hi - lo) / 2
-    initial = raw.where(F.col("recorded_at") <= ntz_lit(mid))
-    batch = raw.where(F.col("recorded_at") > ntz_lit(mid))
-    dest = run_dir(spark, "merge_encounter_corrections")
-    v0 = os.path.join(dest, "v0")
-    write_by_date(curate_visits(initial), v0)
-    v1 = os.path.join(dest, "v1")
-    write_by_date(merge_visits(read_curated(spark, v0), batch), v1)
-    v2 = os.path.join(dest, "v2")
-    write_by_date(merge_visits(read_curated(spark, v1), batch), v2)
-    return read_curated(spark, v2).select(*MERGE_COLUMNS)
+    table = curated_table(os.path.join(run_dir(spark, "merge_encounter_corrections"), "encounters"))
+    if lo is None:
+        merge_visits(spark, table, raw)
+        return table.read(spark).select(*MERGE_COLUMNS)
+    mid = ntz_lit(lo + (hi - lo) / 2)
+    merge_visits(spark, table, raw.where(F.col("recorded_at") <= mid))
+    batch = raw.where(F.col("recorded_at") > mid)
+    merge_visits(spark, table, batch)
+    if merge_visits(spark, table, batch):
+        raise RuntimeError("merging a batch again changed the table")
+    return table.read(spark).select(*MERGE_COLUMNS)
 
 
 def curate_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -163,41 +180,72 @@ def curate_patients(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PATIENTS).parquet(dest)
 
 
-def register_history(raw: DataFrame) -> DataFrame:
-    """Each distinct registration of a patient with the period it was current."""
+def register_history(raw: DataFrame, keep: Sequence[str] = ("patient_id", "payer", "home_site")) -> DataFrame:
+    """Each distinct registration of a patient with the period it was current, and the columns ``keep``."""
     rows = raw.distinct()
     rest = [c for c in rows.columns if c not in ("patient_id", *PATIENT_VERSION_ORDER)]
     order = [F.col(c).asc_nulls_first() for c in [*PATIENT_VERSION_ORDER, *rest]]
     w = Window.partitionBy("patient_id").orderBy(*order)
     last = Window.partitionBy("patient_id")
     return rows.select(
-        "patient_id",
+        *keep,
         F.row_number().over(w).cast("int").alias("version"),
         F.col("registered_at").alias("valid_from"),
         F.lead("registered_at").over(w).alias("valid_to"),
         (F.row_number().over(w) == F.count(F.lit(1)).over(last)).alias("is_current"),
-        "payer", "home_site",
     )
 
 
+HISTORY_COLUMNS = ("patient_id", "version", "valid_from", "valid_to", "is_current", "payer", "home_site")
+
+
+def merge_registrations(spark: SparkSession, table: StoredTable, register: DataFrame) -> bool:
+    """Add the registrations that the stored history lacks; whether there were any.
+
+    A new registration closes the open period of its patient's last version, or splits an earlier one.  Only parts
+    with such patients are written anew.
+    """
+    columns = PATIENTS.fieldNames()
+    part = F.pmod(F.xxhash64("patient_id"), F.lit(HISTORY_PARTS)).cast("int").alias("part")
+
+    def history(rows: DataFrame) -> DataFrame:
+        return register_history(rows, keep=columns).withColumn("part", part)
+
+    stored = table.read(spark)
+    if stored is None:
+        table.commit(spark, history(register))
+        return True
+    known = stored.select("part", *columns)
+    new = materialize(spark, register.select(*columns).subtract(known.select(*columns)))
+    parts = [r[0] for r in new.select(part).distinct().collect()]  # HISTORY_PARTS at most
+    if not parts:
+        return False
+    table.commit(spark, history(known.where(F.col("part").isin(parts)).select(*columns).unionByName(new)), parts)
+    return True
+
+
 def patient_history(spark: SparkSession, root: str) -> DataFrame:
-    """Job: write the versioned register; merging it again adds no versions."""
-    raw = read_table(spark, root, "patients")
-    dest = run_dir(spark, "patient_history")
-    first = os.path.join(dest, "history")
-    register_history(raw).write.mode("overwrite").parquet(first)
-    again = os.path.join(dest, "history_remerged")
-    # Re-merging the register: union with itself, distinct rows collapse.
-    register_history(raw.unionByName(raw)).write.mode("overwrite").parquet(again)
-    return spark.read.parquet(again)
-
-
-def payer_at_visit(visits: DataFrame, history: DataFrame) -> DataFrame:
-    """Each visit with the register version valid at its time, or nulls."""
-    v = visits.select("encounter_id", "patient_id", "ts")
-    h = history.select(F.col("patient_id").alias("_pid"), "valid_from", "valid_to",
+    """Job: store the versioned register; merging the register again adds no versions."""
+    register = read_table(spark, root, "patients")
+    table = StoredTable(os.path.join(run_dir(spark, "patient_history"), "history"), "part")
+    merge_registrations(spark, table, register)
+    if merge_registrations(spark, table, register):
+        raise RuntimeError("merging the register again changed its history")
+    return table.read(spark).select(*HISTORY_COLUMNS)
+
+
+def payer_at_visit(visits: DataFrame, history: DataFrame, hot: Sequence[str] = (), slices: int = HOT_SLICES) -> DataFrame:
+    """Each visit with the register version valid at its time, or nulls.
+
+    The visits of ``hot`` patients are dealt out over ``slices`` tasks, each of which gets all versions of the patient.
+    """
+    is_hot = F.col("patient_id").isin(list(hot)) if hot else F.lit(False)
+    v = visits.select("encounter_id", "patient_id", "ts",
+                      F.when(is_hot, F.pmod(F.xxhash64("encounter_id"), F.lit(slices))).otherwise(0).cast("int").alias("_slice"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(slices - 1))).otherwise(F.array(F.lit(0)))
+    h = history.select(F.explode(copies).alias("_s"), F.col("patient_id").alias("_pid"), "valid_from", "valid_to",
                        "payer", "home_site", "version")
-    cond = ((v.patient_id == h._pid) & (h.valid_from <= v.ts)
+    cond = ((v.patient_id == h._pid) & (v._slice == h._s) & (h.valid_from <= v.ts)
             & (h.valid_to.isNull() | (v.ts < h.valid_to)))
     return v.join(h, cond, "left").select("encounter_id", "patient_id", "payer",
                                           "home_site", "version")
@@ -205,7 +253,7 @@ def payer_at_visit(visits: DataFrame, history: DataFrame) -> DataFrame:
 
 def visits_with_payer_at_time(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return payer_at_visit(curate_visits(t.encounters), register_history(t.patients))
+    return payer_at_visit(curate_visits(t.encounters, ("encounter_id", "ts", "patient_id")), register_history(t.patients), hot_keys(t.encounters, "patient_id"))
 
 
 def late_records(raw: DataFrame) -> DataFrame:
@@ -240,13 +288,13 @@ current_visits AS (
   SELECT encounter_id, ts, recorded_at, CAST(ts AS DATE) AS date, site, patient_id, age,
          CASE WHEN esi IN ('1','2','3','4','5') THEN CAST(esi AS INTEGER) END AS esi,
          esi AS esi_raw, arrival, symptoms, wait_min, condition, admit, los_h,
-         {_LAB_SQL}, note
+         {', '.join(P.ASSAYS)}, note
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY encounter_id
-      ORDER BY {version_order_sql(VISIT_VERSION_ORDER, [c for c in ENCOUNTERS.fieldNames() if c != 'encounter_id'])}
+      ORDER BY {version_order_sql(VISIT_VERSION_ORDER, VISIT_TIE_ORDER)}
     ) AS _rn
-    FROM encounters)
+    FROM (SELECT * REPLACE ({_LAB_SQL}) FROM encounters))
   WHERE _rn = 1)
 """
 

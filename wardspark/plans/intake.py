@@ -63,10 +63,14 @@ def _field_ok(t: Column, value: Column, kind: str) -> Column:
     return t == "STRING"
 
 
+#: A date and a time of day.  Tickets carry the site's local clock, so a time with an offset is not accepted.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?$"
+
+
 def _field_value(v: Column, name: str, spark_type: str, kind: str) -> Column:
     text = F.try_variant_get(v, f"$.{name}", "string")
     if kind == "timestamp":
-        return text.try_cast("timestamp_ntz")
+        return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
     if kind == "level":
         return F.when(text.isin(*P.ESI_LEVELS), text.cast("int"))
     if kind == "integer":
@@ -274,6 +278,7 @@ typed AS (
   SELECT ticket_id, received_at, channel, body,
     j IS NOT NULL AND json_type(j) = 'OBJECT'
     AND json_type(j, '$.sent_at') = 'VARCHAR'
+    AND regexp_full_match(json_extract_string(j, '$.sent_at'), '\\d{{4}}-\\d\\d-\\d\\d[T ]\\d\\d:\\d\\d(:\\d\\d([.]\\d{{1,6}})?)?')
     AND TRY_CAST(json_extract_string(j, '$.sent_at') AS TIMESTAMP) IS NOT NULL
     AND json_type(j, '$.site') = 'VARCHAR' AND json_type(j, '$.arrival') = 'VARCHAR'
     AND json_type(j, '$.age') IN {_INT_T}

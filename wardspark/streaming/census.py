@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardspark.functions.core import dow_of, is_true, late_triage, parse_esi
 from wardspark.operators.state import version_changes
 from wardspark.plans.census import SITE_DAY_COLUMNS
-from wardspark.plans.curation import VISIT_VERSION_ORDER
+from wardspark.plans.curation import VISIT_VERSION_ORDER, visit_versions
 from wardspark.session import run_dir
 from wardspark.sources.tables import read_stream, read_table
 from wardspark.streaming.sinks import await_all, checkpoint_path, read_latest, totals_writer
@@ -98,7 +98,7 @@ def start_census(spark: SparkSession, source: str, dest: str,
     """Maintain the census table under ``dest`` from ``source``'s ledger stream."""
     raw = read_stream(spark, source, "encounters", max_files_per_trigger)
     seasons = read_table(spark, source, "day_seasons")
-    changes = version_changes(raw, "encounter_id", VISIT_VERSION_ORDER)
+    changes = version_changes(visit_versions(raw), "encounter_id", VISIT_VERSION_ORDER)
     sink = totals_writer(dest, lambda b: census_sums(contributions(b)), SUM_KEYS, sum_columns,
                          finish=("census", lambda t: census_from_sums(t, seasons)))
     w = changes.writeStream.outputMode("update").foreachBatch(sink) \
