@@ -103,32 +103,48 @@ def soft_threshold(z: float, g: float) -> float:
     return float(np.sign(z) * max(abs(z) - g, 0.0))
 
 
-def solve_lasso_standardised(m: Moments, lam: float, tol: float = 1e-13,
-                             max_sweeps: int = 100_000) -> LinearFit:
-    """Lasso on features standardised by the train mean and population std.
+def _spread(sum_of_squares, n: int):
+    """Population standard deviation from a centred sum of squares; 1 where nothing varies."""
+    sd = np.sqrt(np.maximum(sum_of_squares / max(n, 1), 0.0))
+    return np.where(sd > 0, sd, 1.0)
 
-    Minimises (1/2n) SSE + lam * sum|w| by cyclic coordinate descent on the
-    covariance matrix (the data is never revisited).  Returns the fit on the
-    original feature scale.
-    """
-    p = len(m.features)
-    sd = np.sqrt(np.maximum(np.diag(m.xx) / max(m.n, 1), 0.0))
-    sd = np.where(sd > 0, sd, 1.0)
-    c = m.xx / np.outer(sd, sd) / max(m.n, 1)
-    r = m.xy / sd / max(m.n, 1)
-    w = np.zeros(p)
+
+def _descend(c: np.ndarray, r: np.ndarray, l1: float, l2: float, tol: float, max_sweeps: int) -> np.ndarray:
+    """Minimise w'cw / 2 - r'w + l1 * sum|w| + l2 * sum w^2, one weight at a time."""
+    w = np.zeros(len(r))
     for _ in range(max_sweeps):
         biggest = 0.0
-        for j in range(p):
+        for j in range(len(r)):
             if c[j, j] <= 0:
                 continue
             partial = r[j] - c[j] @ w + c[j, j] * w[j]
-            new = soft_threshold(partial, lam) / c[j, j]
+            new = soft_threshold(partial, l1) / (c[j, j] + 2 * l2)
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
         if biggest < tol:
             break
-    coef = w / sd
+    return w
+
+
+def elastic_net_weights(m: Moments, l1: float, l2: float, tol: float = 1e-13, max_sweeps: int = 100_000) -> np.ndarray:
+    """Weights of an elastic net between inputs and a target that are all scaled to mean 0 and deviation 1.
+
+    Minimises (1/2n) SSE + l1 * sum|w| + l2 * sum w^2.  Inputs that go together share their weight.
+    """
+    sd, sy, n = _spread(np.diag(m.xx), m.n), float(_spread(m.yy, m.n)), max(m.n, 1)
+    return _descend(m.xx / np.outer(sd, sd) / n, m.xy / sd / sy / n, l1, l2, tol, max_sweeps)
+
+
+def solve_lasso_standardised(m: Moments, lam: float, tol: float = 1e-13,
+                             max_sweeps: int = 100_000) -> LinearFit:
+    """Lasso on features standardised by the train mean and population std.
+
+    Minimises (1/2n) SSE + lam * sum|w| by cyclic coordinate descent on the
+    covariance matrix (the data is never revisited).  Returns the fit on the
+    original feature scale.
+    """
+    sd = _spread(np.diag(m.xx), m.n)
+    coef = _descend(m.xx / np.outer(sd, sd) / max(m.n, 1), m.xy / sd / max(m.n, 1), lam, 0.0, tol, max_sweeps) / sd
     return LinearFit(m.features, float(m.y_mean - m.x_mean @ coef), coef)
 
 
