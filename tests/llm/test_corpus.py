@@ -225,10 +225,28 @@ def test_license_notices_within_text():
         "Permission is hereby granted, free of charge": [(0, "MIT", True)],
         "Licensed under CC BY-SA 4.0. All rights reserved.": [(0, "CC-BY-SA-4.0", True), (0, "reserved", True)],
         "A table was reserved for all of us.": [],
+        "Released under the BSD License.": [(0, "BSD", True)],
+        licenses.TEMPLATES["GPL-2.0"][-1]: [(0, "GPL-2.0", True)],
+        licenses.TEMPLATES["GPL-3.0"][-1].replace("3", "7"): [],
+        "Licensed under CC BY-ND 4.0.": [(0, "CC-BY-ND-4.0", True)],
+        "SPDX-License-Identifier: MIT": [(0, "MIT", True)],
+        "MIT License": [(0, "MIT", True)],
+        "Released under the GNU Lesser General Public License v2.1": [(0, "LGPL-2.1", False)],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": [(0, "MIT", True), (0, "Apache-2.0", True)],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "You need a fishing license to fish.": [],
     }.items():
         assert [(line, name, exact) for line, name, _, _, _, exact, _ in matcher.find(text)] == expected
 
 
+def test_each_known_wording_is_its_own_license():
+    matcher = licenses.Matcher(licenses.TEMPLATES)
+    for name, wordings in licenses.TEMPLATES.items():
+        for text in (f"SPDX-License-Identifier: {name}", *wordings):
+            for around in ("{}", "Some words before.\n{}\n\nand after 3 of it", "Text. It is under the {}. More."):
+                assert [(n[1], n[5]) for n in matcher.find(around.format(text))] == [(name, True)], text
+
+
 def test_toxicity_on_held_out_documents():
     draw = random.Random(5)
     plain = ["".join(draw.choices("aeioulnrst", k=5)) for _ in range(200)]

@@ -1,11 +1,9 @@
 """Find license notices and say how their wording differs from the known ones.
 
-A notice can be a line of its own, part of a longer one, or run over several
-lines, so texts are compared word by word.  Around words that a known wording
-uses, the span that shares most with it is its notice, if it shares enough.
-Where notices of several licenses overlap, the one with the most words in
-common wins, then the one whose wording, as a raw zstandard dictionary, saves
-most when the notice is compressed.
+Sentences that speak of licenses or rights are candidates.  Each one is compressed
+with every known wording as a raw zstandard dictionary; the wordings that save most
+bytes come first.  The first whose words the sentence really has is its license:
+some words may differ, but none that tells licenses apart (a name, a version, ``NC``).
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import chain, takewhile
 
 import pyarrow as pa
 import zstandard
@@ -23,173 +21,147 @@ from pyspark.sql import functions as F
 
 from wardspark.llm.common import corpus_table, text_slices
 
-#: One or several wordings of each license.
-TEMPLATES = {
+_GPL_NOTICE = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the "
+               "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
+#: Names and standard notices of each license; its SPDX line is known by the key.
+TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the MIT License",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "Permission is hereby granted, free of charge",
     ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ),
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "reserved": "All rights reserved.",
+    "ISC": ("ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "BSD": ("Released under the BSD License", "BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "BSL-1.0": ("Boost Software License 1.0",),
+    "Zlib": ("zlib License",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero 1.0"),
+    "reserved": ("All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"),
+    **{f"{short}GPL-{v}.0": (f"GNU {kind}General Public License, version {v}", f"GNU {kind}GPL {v}", f"{short}GPLv{v}", _GPL_NOTICE.format(kind, v))
+       for short, kind, v in (("", "", 2), ("", "", 3), ("A", "Affero ", 3), ("L", "Lesser ", 3))},
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1", _GPL_NOTICE.format("Lesser ", 2.1)),
+    **{f"CC-{terms}-{v}": (f"CC {terms} {v}", "Creative Commons " + "-".join(names[t] for t in terms.split("-")) + f" {v}")
+       for names in [{"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}]
+       for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("3.0", "4.0")},
 }
-#: A notice shares this part of its words, and of the known wording's.
+#: A notice has this part of the known wording's words, and they make up as much of it.
 LEAST_SHARED = 0.6
-#: Words too common to look around, unless a wording has hardly any others.
-COMMON = frozenset("a all and any are as by can for in is it of or so the this to under use with you".split())
-
-_WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
-_STOP = re.compile(r"[.!?](?:\s|$)|\n")
-
+#: A sentence is compared within this many characters around the word that made it a candidate.
+REACH = 1000
 
-class Wording(NamedTuple):
-    license: str
-    words: list[str]
-    distinct: frozenset[str]
-    telling: frozenset[str]
-    #: Telling words that every notice of this wording has at least.
-    least: int
-    #: Shared words that a notice has at least, and all words at most.
-    shared: int
-    reach: int
+_HINT = re.compile(r"licen[cs]e|spdx|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|hereby granted|"
+                   r"redistribution and use|redistribute it|\bcc[ -]?(?:by\b|0)|creative commons|gpl|unencumbered", re.I)
+_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+#: A sentence ends at a stop before white space, at an empty line, or where a line ends in front of a capital.
+_END = re.compile(r"(?<!\bv)[.!?](?=\s)|\n\s*\n|\n(?=\s*[A-Z#*/])")
+_VERSION = re.compile(r"\d(?:\.\d)?")
+#: Words that narrow a license down, also when they stand beside its name; some stand between such words.
+_NARROWING = frozenset("affero lesser library sa nc nd noncommercial noderivatives sharealike clause".split())
+_BETWEEN = frozenset("version v gnu".split())
+#: Words of names that don't tell licenses apart.
+_PLAIN = frozenset("license licence public general software the all and of by creative commons free into in is this to".split()) | _BETWEEN
 
 
-class Notice(NamedTuple):
-    begin: int
-    end: int
-    shared: int
-    left_out: list[str]
-    added: list[str]
-
-
-def wording(name: str, text: str) -> Wording:
-    found = _WORD.findall(text.lower())
-    shared = next(k for k in range(len(found) + 1) if k >= LEAST_SHARED * len(found))
-    telling = [w for w in found if w not in COMMON]
-    least = shared - (len(found) - len(telling))
-    if least < 1:
-        telling, least = found, shared
-    return Wording(name, found, frozenset(found), frozenset(telling), least, shared, int(len(found) / LEAST_SHARED))
+def _words(text: str) -> list[str]:
+    return [w.removesuffix(".0") for w in _WORD.findall(text.lower())]
 
 
 class Matcher:
     """Finds the notices of known wordings in texts."""
 
     def __init__(self, templates: Mapping[str, str | Sequence[str]]):
-        texts = [(name, t) for name, own in templates.items() for t in ([own] if isinstance(own, str) else own)]
-        self._wordings = [wording(*t) for t in texts]
-        self._by_word: dict[str, list[int]] = {}
-        for k, w in enumerate(self._wordings):
-            for word in w.telling:
-                self._by_word.setdefault(word, []).append(k)
-        plain = zstandard.ZstdCompressor(level=19)
-        packed = [zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-            t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, t in texts]
+        texts = [(name, t) for name, own in templates.items()
+                 for t in (*([own] if isinstance(own, str) else own), f"SPDX-License-Identifier: {name}")]
+        self._names = [name for name, _ in texts]
+        self._words = [_words(t) for _, t in texts]
+        # Short wordings are names: each of their words that isn't plain tells them apart.
+        self._telling = frozenset(w for words in self._words if len(words) <= 9 for w in words) - _PLAIN
+        plain = zstandard.ZstdCompressor(level=3)
+        packed = []
+        for _, t in texts:
+            known = zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=3)
+            packed.append(zstandard.ZstdCompressor(level=3, dict_data=known))
 
         @lru_cache(100_000)
-        def saved(k: int, notice: str) -> int:
-            data = notice.lower().encode()
-            return len(plain.compress(data)) - len(packed[k].compress(data))
-
-        self._saved = saved
+        def best(sentence: str) -> tuple | None:
+            data = sentence.lower().encode()
+            whole = len(plain.compress(data))
+            saved = [whole - len(p.compress(data)) for p in packed]
+            own = _words(sentence)
+            # Equal savings go to the longer wording.
+            for k in sorted(range(len(saved)), key=lambda k: (-saved[k], -len(self._words[k]), k)):
+                if found := self._confirmed(k, own):
+                    return self._names[k], saved[k], *found
+            return None
+
+        self._best = best
+
+    def _tells(self, word: str) -> bool:
+        return word in self._telling or bool(_VERSION.fullmatch(word))
+
+    def _confirmed(self, k: int, own: list[str]) -> tuple[int, int, str, str] | None:
+        """Begin and end among the words ``own`` of wording ``k``, and the words left out and added; None if it isn't there."""
+        known = self._words[k]
+        if len(set(known) & set(own)) < LEAST_SHARED * len(set(known)):
+            return None
+        blocks = SequenceMatcher(None, known, own, autojunk=False).get_matching_blocks()[:-1]
+        longest = max(range(len(blocks)), key=lambda i: blocks[i].size)
+        first = last = longest  # neighbours join as long as the span stays mostly shared
+        while first and blocks[first].b - blocks[first - 1].b - blocks[first - 1].size <= blocks[first - 1].size:
+            first -= 1
+        while last + 1 < len(blocks) and blocks[last + 1].b - blocks[last].b - blocks[last].size <= blocks[last + 1].size:
+            last += 1
+        blocks = blocks[first : last + 1]
+        begin, end = blocks[0].b, blocks[-1].b + blocks[-1].size
+        shared = sum(b.size for b in blocks)
+        if shared < LEAST_SHARED * max(len(known), end - begin):
+            return None
+
+        def narrows(word: str) -> bool:
+            return word in _NARROWING or word in _BETWEEN or bool(_VERSION.fullmatch(word))
+
+        beside = chain(takewhile(narrows, own[begin - 1 :: -1] if begin else ()), takewhile(narrows, own[end:]))
+        if {w for w in chain(own[begin:end], beside) if self._tells(w)} != {w for w in known if self._tells(w)}:
+            return None
+        theirs = {i for b in blocks for i in range(b.a, b.a + b.size)}
+        ours = {i for b in blocks for i in range(b.b, b.b + b.size)}
+        return begin, end, " ".join(w for i, w in enumerate(known) if i not in theirs), " ".join(own[i] for i in range(begin, end) if i not in ours)
 
     def find(self, text: str) -> list[tuple[int, str, int, str, str, bool, str]]:
-        """Line, license, bytes saved, words left out, words added, whether the wording is exact, and text of each notice."""
-        places = [m.span() for m in _WORD.finditer(text)]
-        own = [text[a:b].lower() for a, b in places]
-        near: dict[int, list[int]] = {}
-        for i, word in enumerate(own):
-            for k in self._by_word.get(word, ()):
-                near.setdefault(k, []).append(i)
-        found = []
-        for k, at in near.items():
-            for n in _notices(self._wordings[k], own, at, lambda i: bool(_STOP.search(text, places[i][1], places[i + 1][0] + 1))):
-                notice = _shown(text, places[n.begin][0], places[n.end - 1][1])
-                saved, differ = self._saved(k, notice), len(n.left_out) + len(n.added)
-                if saved > 0 or not differ:
-                    found.append((differ - n.shared, -saved, self._wordings[k].license, n, notice))
-        taken: list[tuple] = []
-        covered: set[int] = set()
-        for _, saved, name, n, notice in sorted(found):
-            if covered.isdisjoint(range(n.begin, n.end)):
-                covered.update(range(n.begin, n.end))
-                taken.append((n.begin, name, -saved, n, notice))
-        return [(text.count("\n", 0, places[begin][0]), name, saved, " ".join(n.left_out), " ".join(n.added),
-                 not n.left_out and not n.added, notice) for begin, name, saved, n, notice in sorted(taken)]
-
-
-def _shown(text: str, begin: int, end: int) -> str:
-    """The notice between two places with the punctuation behind it; whole lines where it has all their words."""
-    first, last = text.rfind("\n", 0, begin) + 1, text.find("\n", end)
-    last = len(text) if last < 0 else last
-    if not _WORD.search(text, first, begin) and not _WORD.search(text, end, last):
-        return text[first:last]
-    while end < last and not text[end].isspace() and not text[end].isalnum():
-        end += 1
-    return text[begin:end]
-
-
-def _notices(known: Wording, own: list[str], at: list[int], stops_after) -> Iterator[Notice]:
-    """Notices of one wording among the words ``own``, from the places ``at`` of its telling words."""
-    done = 0
-    for j in range(len(at) - known.least + 1):
-        here = at[j]
-        if here < done or at[j + known.least - 1] - here >= known.reach:
-            continue
-        low, high = max(done, here - known.reach), min(len(own), here + known.reach)
-        while sum(w in known.distinct for w in own[low:high]) >= known.shared:
-            n = _best_span(known, own, low, high, stops_after)
-            if n is None:
-                break
-            if n.begin <= here < n.end:
-                yield n
-                done = n.end
-                break
-            # Another notice lies beside this place; it gets its turn at its own words.
-            low, high = (n.end, high) if n.end <= here else (low, n.begin)
-
-
-def _best_span(known: Wording, own: list[str], low: int, high: int, stops_after) -> Notice | None:
-    """The span between two places that shares most with the wording, to the ends of its sentence if it still shares enough."""
-    blocks = SequenceMatcher(None, known.words, own[low:high], autojunk=False).get_matching_blocks()[:-1]
-    best, run, gain = (0, []), [], 0
-    for b in blocks:
-        gap = b.b - run[-1].b - run[-1].size if run else 0
-        run, gain = ([*run, b], gain - gap + b.size) if gain > gap else ([b], b.size)
-        best = max(best, (gain, run), key=lambda x: x[0])
-    run = best[1]
-    shared = sum(b.size for b in run)
-    if not run or shared < known.shared:
-        return None
-    begin, end = low + run[0].b, low + run[-1].b + run[-1].size
-    most = int(shared / LEAST_SHARED + 1e-9)
-    if end - begin > most:
-        return None
-    first, last = begin, end
-    while first > low and last - first <= most and not stops_after(first - 1):
-        first -= 1
-    begin = first if end - first <= most else max(first, begin - run[0].a, end - most)
-    while last < high and last - begin <= most and not stops_after(last - 1):
-        last += 1
-    end = last if last - begin <= most else min(last, end + len(known.words) - run[-1].a - run[-1].size, begin + most)
-    theirs = {i for b in run for i in range(b.a, b.a + b.size)}
-    ours = {low + i for b in run for i in range(b.b, b.b + b.size)}
-    return Notice(begin, end, shared, [w for i, w in enumerate(known.words) if i not in theirs],
-                  [own[i] for i in range(begin, end) if i not in ours])
+        """Line, license, bytes saved, words left out, words added, whether the wording is exact, and sentence of each notice."""
+        found, done = [], 0
+        while hint := _HINT.search(text, done):
+            low, high = max(done, hint.start() - REACH), min(len(text), hint.end() + REACH)
+            low = max([low, *(m.end() for m in _END.finditer(text, low, hint.start()))])
+            stop = _END.search(text, hint.end(), high)
+            high = stop.end() if stop else high
+            found += [(text.count("\n", 0, at), *rest) for at, *rest in self._notices(text, low, high)]
+            done = high
+        return found
+
+    def _notices(self, text: str, low: int, high: int) -> Iterator[tuple]:
+        """Place and details of the notices between two places: the best one, and those on both sides of it."""
+        while low < high and text[low].isspace():
+            low += 1
+        sentence = text[low:high].rstrip()
+        if not _HINT.search(sentence) or not (best := self._best(sentence)):
+            return
+        name, saved, begin, end, left_out, added = best
+        places = [m.span() for m in _WORD.finditer(sentence)]
+        yield from self._notices(text, low, low + places[begin][0])
+        yield low, name, saved, left_out, added, not left_out and not added, sentence
+        yield from self._notices(text, low + places[end - 1][1], high)
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str | Sequence[str]] = TEMPLATES) -> DataFrame:
