@@ -27,6 +27,9 @@ CASES = [
     (GOOD.replace('"spo2":97.2', '"spo2":null') % "", "missing_spo2"),
     (GOOD.replace('"hr":89', '"hr":"89"') % "", "bad_hr"),
     (GOOD.replace('2026-05-04T08:44:54', 'yesterday') % "", "bad_sent_at"),
+    *[(GOOD.replace('2026-05-04T08:44:54', text) % "", "bad_sent_at") for text in (
+        "2026", "2026-5-4 8:4:5", " 2026-05-04 ", "2026-05-04", "2026-05-04T08:44:54+05:00", "2026-13-04T08:44:54", "2026-05-04T25:00")],
+    (GOOD.replace('2026-05-04T08:44:54', '2026-05-04 08:44') % "", None),
     (GOOD % ',"sbp":"high"', "bad_sbp"),
     ('{"sent_at":"2026-05-04T08:44:54","site":"Eas', "invalid_json"),
     ('[1, 2, 3]', "not_an_object"),
