@@ -95,7 +95,7 @@ def patient_history_rollup(visits: DataFrame, patients: DataFrame) -> DataFrame:
 
 def patient_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return patient_history_rollup(curate_visits(t.encounters), curate_register(t.patients))
+    return patient_history_rollup(curate_visits(t.encounters, ("ts", "patient_id", "esi", "admit")), curate_register(t.patients))
 
 
 def site_day_network(census: DataFrame) -> DataFrame:
@@ -181,12 +181,12 @@ def hour_load(visits: DataFrame, sites: DataFrame) -> DataFrame:
 
 def site_hour_load(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return hour_load(curate_visits(t.encounters), t.sites)
+    return hour_load(curate_visits(t.encounters, ("ts", "date", "site")), t.sites)
 
 
 def approx_cardinality(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct patients per (date, site) with HyperLogLog++."""
-    v = curate_visits(Tables(spark, root).encounters)
+    v = curate_visits(Tables(spark, root).encounters, ("date", "site", "patient_id"))
     return v.groupBy("date", "site").agg(
         F.approx_count_distinct("patient_id", rsd).cast("long").alias("patients"))
 
@@ -229,7 +229,7 @@ def revisit_rollup(visits: DataFrame, patients: DataFrame, days: int = 7,
 
 def readmission_window(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return revisit_rollup(curate_visits(t.encounters), t.patients)
+    return revisit_rollup(curate_visits(t.encounters, ("encounter_id", "ts", "date", "site", "patient_id")), t.patients)
 
 
 # --- DuckDB reference SQL -------------------------------------------------

@@ -17,7 +17,7 @@ from wardspark.plans.curation import (
     CURRENT_PATIENTS_SQL, CURRENT_VISITS_SQL, curate_register, curate_visits,
 )
 from wardspark.plans.features import (
-    ENC_SPLIT_SQL, ENCOUNTER_FEATURES_CTE_SQL, encounter_frame, with_time_split,
+    ENC_SPLIT_SQL, ENCOUNTER_FEATURES_CTE_SQL, split_outcomes,
 )
 from wardspark.plans.rules import SCORECARD_SQL, scorecard
 from wardspark.sources.tables import Tables
@@ -32,8 +32,9 @@ BINS = 10
 def test_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard score and outcome (1/0) of test visits with a known outcome."""
     t = Tables(spark, root)
-    visits = curate_visits(t.encounters)
-    split = with_time_split(encounter_frame(spark, root)) \
+    visits = curate_visits(t.encounters, (
+        "encounter_id", "patient_id", "age", "esi", "arrival", "condition", "lactate", "spo2", "troponin"))
+    split = split_outcomes(spark, root) \
         .where((F.col("split") == "test") & F.col("admit_int").isNotNull()) \
         .select("encounter_id", F.col("admit_int").alias("y"))
     scores = scorecard(visits, curate_register(t.patients), t.conditions)

@@ -52,7 +52,9 @@ def visit_features(visits: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def encounter_frame(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return visit_features(curate_visits(t.encounters), t.day_seasons)
+    visits = curate_visits(t.encounters, (
+        "encounter_id", "ts", "date", "site", "age", "esi", "arrival", "wait_min", "admit", *P.ASSAYS))
+    return visit_features(visits, t.day_seasons)
 
 
 def encounter_features(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +73,7 @@ def patient_frame(visits: DataFrame, patients: DataFrame,
 
 def patient_features_frame(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return patient_frame(curate_visits(t.encounters), curate_register(t.patients))
+    return patient_frame(curate_visits(t.encounters, ("ts", "patient_id", "esi", "admit")), curate_register(t.patients))
 
 
 def patient_features(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +99,7 @@ def with_time_split(frame: DataFrame, date_col: str = "date", q: float = P.TRAIN
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
-    enc = with_time_split(encounter_frame(spark, root))
+    enc = split_outcomes(spark, root)
     days = with_time_split(model_days(census_frame(spark, root)))
     a = enc.select(F.lit("encounters").alias("frame"),
                    F.col("encounter_id").cast("string").alias("row_key"), "split", "cutoff")
@@ -123,6 +125,12 @@ def split_encounters(spark: SparkSession, root: str) -> DataFrame:
     return with_time_split(encounter_frame(spark, root))
 
 
+def split_outcomes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """encounter_id, date, admit_int and split of every current visit, with ``columns`` of it; far less to read than all features."""
+    visits = curate_visits(Tables(spark, root).encounters, ("encounter_id", "date", "admit", *columns))
+    return with_time_split(visits.withColumn("admit_int", F.col("admit").cast("int")).drop("admit"))
+
+
 def split_days(spark: SparkSession, root: str) -> DataFrame:
     return with_time_split(model_days(census_frame(spark, root)))
 
@@ -235,7 +243,7 @@ def full_target_mean(visits: DataFrame, key: str = "condition") -> DataFrame:
 
 
 def target_mean_leak(spark: SparkSession, root: str) -> DataFrame:
-    return full_target_mean(curate_visits(Tables(spark, root).encounters))
+    return full_target_mean(curate_visits(Tables(spark, root).encounters, ("encounter_id", "condition", "admit")))
 
 
 def out_of_fold_encoding(frame: DataFrame, key: str = "arrival", label: str = "admit_int",
@@ -265,7 +273,7 @@ def out_of_fold_encoding(frame: DataFrame, key: str = "arrival", label: str = "a
 
 
 def target_encode_oof(spark: SparkSession, root: str) -> DataFrame:
-    return out_of_fold_encoding(split_encounters(spark, root))
+    return out_of_fold_encoding(split_outcomes(spark, root, "arrival"))
 
 
 def balanced_weights(train: DataFrame, label: str = "admit_int") -> DataFrame:
@@ -278,7 +286,7 @@ def balanced_weights(train: DataFrame, label: str = "admit_int") -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
-    frame = split_encounters(spark, root).where(F.col("split") == "train")
+    frame = split_outcomes(spark, root).where(F.col("split") == "train")
     return balanced_weights(frame).select("encounter_id", "admit_int", "weight")
 
 
@@ -300,7 +308,7 @@ def split_balance(frame: DataFrame, label: str = "admit_int") -> DataFrame:
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
-    return split_balance(split_encounters(spark, root))
+    return split_balance(split_outcomes(spark, root))
 
 
 # --- DuckDB reference SQL -------------------------------------------------

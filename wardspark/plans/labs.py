@@ -19,10 +19,6 @@ from wardspark.plans.curation import CURRENT_VISITS_SQL, curate_visits
 from wardspark.sources.tables import Tables
 
 
-def _visits(spark: SparkSession, root: str) -> DataFrame:
-    return curate_visits(Tables(spark, root).encounters)
-
-
 def assay_ranges(assays: DataFrame) -> list[tuple[str, int, float, float]]:
     """(assay, ord, low, high) in declared order; a fixed-size dimension read once."""
     rows = assays.orderBy("ord").select("assay", "ord", "ref_low", "ref_high").collect()
@@ -45,7 +41,7 @@ def labs_long(visits: DataFrame, assays: DataFrame) -> DataFrame:
 
 def lab_long(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return labs_long(curate_visits(t.encounters), t.assays)
+    return labs_long(curate_visits(t.encounters, ("encounter_id", *P.ASSAYS)), t.assays)
 
 
 def _position(x: Column, lo: float, hi: float) -> Column:
@@ -67,7 +63,7 @@ def band_positions(visits: DataFrame, assays: DataFrame) -> DataFrame:
 
 def lab_band_position(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return band_positions(curate_visits(t.encounters), t.assays)
+    return band_positions(curate_visits(t.encounters, ("encounter_id", *P.ASSAYS)), t.assays)
 
 
 FLAG_TYPE = "array<struct<assay:string,value:double,flag:string>>"
@@ -105,7 +101,7 @@ def flag_summary(visits: DataFrame, assays: DataFrame) -> DataFrame:
 
 def flag_labs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return flag_summary(curate_visits(t.encounters), t.assays)
+    return flag_summary(curate_visits(t.encounters, ("encounter_id", *P.ASSAYS)), t.assays)
 
 
 def red_flag_lists(visits: DataFrame, assays: DataFrame) -> DataFrame:
@@ -115,7 +111,7 @@ def red_flag_lists(visits: DataFrame, assays: DataFrame) -> DataFrame:
 
 def red_flags(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return red_flag_lists(curate_visits(t.encounters), t.assays)
+    return red_flag_lists(curate_visits(t.encounters, ("encounter_id", *P.ASSAYS)), t.assays)
 
 
 # --- prototypes --------------------------------------------------------------
@@ -163,7 +159,7 @@ def nearest(visits: DataFrame, prototypes: DataFrame, conditions: DataFrame) ->
 
 def nearest_prototype(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return nearest(curate_visits(t.encounters), t.lab_prototypes, t.conditions)
+    return nearest(curate_visits(t.encounters, ("encounter_id", *P.ASSAYS)), t.lab_prototypes, t.conditions)
 
 
 # --- protocols and costs ----------------------------------------------------
@@ -221,13 +217,13 @@ def prototype_totals(visits: DataFrame, prototypes: DataFrame, assays: DataFrame
 
 def assay_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return demand_by_mix(curate_visits(t.encounters), t.protocol_weights, t.assays)
+    return demand_by_mix(curate_visits(t.encounters, ("site", "condition")), t.protocol_weights, t.assays)
 
 
 def case_mix_lab_totals(spark: SparkSession, root: str) -> DataFrame:
     """Job: lab value totals the observed case mix implies, per site and assay."""
     t = Tables(spark, root)
-    return prototype_totals(curate_visits(t.encounters), t.lab_prototypes, t.assays)
+    return prototype_totals(curate_visits(t.encounters, ("site", "condition")), t.lab_prototypes, t.assays)
 
 
 def dense_protocol(conditions: DataFrame, assays: DataFrame, weights: DataFrame,

@@ -30,8 +30,8 @@ def _admit_int_col() -> Column:
     return F.col("admit").cast("int")
 
 
-def _visits(spark: SparkSession, root: str) -> DataFrame:
-    return curate_visits(Tables(spark, root).encounters)
+def _visits(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return curate_visits(Tables(spark, root).encounters, columns)
 
 
 def _stack(pairs: list[tuple[str, Column]], label: str, value: str) -> Column:
@@ -53,7 +53,7 @@ def condition_summary(visits: DataFrame) -> DataFrame:
 
 
 def site_condition_summary(spark: SparkSession, root: str) -> DataFrame:
-    return condition_summary(_visits(spark, root))
+    return condition_summary(_visits(spark, root, "site", "wait_min", "condition", "admit"))
 
 
 def frequency_table(visits: DataFrame, columns=("arrival", "condition", "esi_raw")) -> DataFrame:
@@ -69,7 +69,7 @@ def frequency_table(visits: DataFrame, columns=("arrival", "condition", "esi_raw
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
-    return frequency_table(_visits(spark, root))
+    return frequency_table(_visits(spark, root, "esi_raw", "arrival", "condition"))
 
 
 def modal_values(visits: DataFrame, group: str = "site", value: str = "condition",
@@ -86,7 +86,7 @@ def modal_values(visits: DataFrame, group: str = "site", value: str = "condition
 
 
 def modal_condition(spark: SparkSession, root: str) -> DataFrame:
-    return modal_values(_visits(spark, root))
+    return modal_values(_visits(spark, root, "encounter_id", "site", "condition"))
 
 
 def hourly_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +119,7 @@ def pivot_rate(visits: DataFrame, hours: range = range(24)) -> DataFrame:
 
 
 def pivot_admit_rate(spark: SparkSession, root: str) -> DataFrame:
-    return pivot_rate(_visits(spark, root))
+    return pivot_rate(_visits(spark, root, "ts", "site", "admit"))
 
 
 def dense_grid(visits: DataFrame, sites: DataFrame, conditions: DataFrame,
@@ -159,7 +159,7 @@ def share_above_group_mean(visits: DataFrame, group: str = "site", value: str =
 
 
 def share_above_site_mean(spark: SparkSession, root: str) -> DataFrame:
-    return share_above_group_mean(_visits(spark, root))
+    return share_above_group_mean(_visits(spark, root, "site", "wait_min"))
 
 
 CARDINALITY_COLUMNS = ("encounter_id", "patient_id", "site", "arrival", "condition", "esi",
@@ -298,12 +298,12 @@ def default_cohorts(site: str = "Northgate", sites=("Northgate", "Riverside"),
 
 
 def cohort_filters(spark: SparkSession, root: str) -> DataFrame:
-    return column_cohorts(_visits(spark, root), default_cohorts())
+    return column_cohorts(_visits(spark, root, "site", "esi", "arrival", "wait_min", "admit", "spo2"), default_cohorts())
 
 
 def boundary_days(spark: SparkSession, root: str) -> DataFrame:
     """Visits of the first and the last ledger day (scalar subqueries as bounds)."""
-    v = _visits(spark, root)
+    v = _visits(spark, root, "encounter_id", "date", "site")
     first = v.select(F.min("date")).scalar()
     last = v.select(F.max("date")).scalar()
     cols = ["encounter_id", "date", "site"]
@@ -334,7 +334,7 @@ def payer_rates(visits: DataFrame, patients: DataFrame) -> DataFrame:
 
 def admit_rate_by_payer(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return payer_rates(curate_visits(t.encounters), curate_register(t.patients))
+    return payer_rates(curate_visits(t.encounters, ("patient_id", "admit")), curate_register(t.patients))
 
 
 def baseline_gap(visits: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -347,7 +347,7 @@ def baseline_gap(visits: DataFrame, conditions: DataFrame) -> DataFrame:
 
 def condition_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return baseline_gap(curate_visits(t.encounters), t.conditions)
+    return baseline_gap(curate_visits(t.encounters, ("condition", "admit")), t.conditions)
 
 
 def join_counts(visits: DataFrame, register: DataFrame) -> DataFrame:
@@ -368,7 +368,7 @@ def join_counts(visits: DataFrame, register: DataFrame) -> DataFrame:
 
 def join_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return join_counts(curate_visits(t.encounters), t.patients)
+    return join_counts(curate_visits(t.encounters, ("patient_id",)), t.patients)
 
 
 def unmatched(visits: DataFrame, patients: DataFrame) -> DataFrame:
@@ -383,7 +383,7 @@ def unmatched(visits: DataFrame, patients: DataFrame) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return unmatched(curate_visits(t.encounters), t.patients)
+    return unmatched(curate_visits(t.encounters, ("patient_id",)), t.patients)
 
 
 # --- imputation and windows ----------------------------------------------
@@ -407,7 +407,7 @@ def median_fill_report(visits: DataFrame, value: str = "lactate", keys=("site",
 
 
 def impute_lactate_median(spark: SparkSession, root: str) -> DataFrame:
-    return median_fill_report(_visits(spark, root))
+    return median_fill_report(_visits(spark, root, "site", "esi", "lactate"))
 
 
 def share_of_group_total(visits: DataFrame, value: str = "wait_min", keys=("site", "date")):
@@ -424,7 +424,7 @@ def share_of_group_total(visits: DataFrame, value: str = "wait_min", keys=("site
 
 
 def share_of_site_day_wait(spark: SparkSession, root: str) -> DataFrame:
-    return share_of_group_total(_visits(spark, root))
+    return share_of_group_total(_visits(spark, root, "encounter_id", "date", "site", "wait_min"))
 
 
 def patient_priors(visits: DataFrame) -> DataFrame:
@@ -437,7 +437,7 @@ def patient_priors(visits: DataFrame) -> DataFrame:
 
 
 def prior_visits(spark: SparkSession, root: str) -> DataFrame:
-    return patient_priors(_visits(spark, root))
+    return patient_priors(_visits(spark, root, "encounter_id", "ts", "patient_id", "admit"))
 
 
 # --- ordering, limits and sampling ----------------------------------------
@@ -457,7 +457,7 @@ def top_groups(visits: DataFrame, assays: DataFrame, k_groups: int = 12, k_assay
 
 def top_k_groups(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return top_groups(curate_visits(t.encounters), t.assays)
+    return top_groups(curate_visits(t.encounters, ("site", "condition")), t.assays)
 
 
 def first_and_last(visits: DataFrame, n_first: int = 8, n_last: int = 5) -> DataFrame:
@@ -478,7 +478,7 @@ def first_and_last(visits: DataFrame, n_first: int = 8, n_last: int = 5) -> Data
 
 
 def recent_and_first_visits(spark: SparkSession, root: str) -> DataFrame:
-    return first_and_last(_visits(spark, root))
+    return first_and_last(_visits(spark, root, "encounter_id", "ts", "site"))
 
 
 def seeded_sample(df: DataFrame, n: int, key: str, seed: int = 1) -> DataFrame:
@@ -492,7 +492,7 @@ def seeded_sample(df: DataFrame, n: int, key: str, seed: int = 1) -> DataFrame:
 
 
 def sample_visits(spark: SparkSession, root: str, n: int = 2500, seed: int = 1) -> DataFrame:
-    v = _visits(spark, root).select("encounter_id", "site", "wait_min")
+    v = _visits(spark, root, "encounter_id", "site", "wait_min").select("encounter_id", "site", "wait_min")
     return seeded_sample(v, n, "encounter_id", seed)
 
 
@@ -514,7 +514,7 @@ def condition_sets(visits: DataFrame, conditions: DataFrame, site: str = "Westpo
 
 def condition_set_ops(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return condition_sets(curate_visits(t.encounters), t.conditions)
+    return condition_sets(curate_visits(t.encounters, ("site", "condition")), t.conditions)
 
 
 # --- lookups and codes -----------------------------------------------------
@@ -530,7 +530,7 @@ def lookup(visits: DataFrame, requested: DataFrame) -> DataFrame:
 
 def lookup_visits(spark: SparkSession, root: str) -> DataFrame:
     """Look up the smallest and largest visit id and an id that cannot exist."""
-    v = _visits(spark, root)
+    v = _visits(spark, root, "encounter_id", "ts", "site", "patient_id")
     lo = v.select(F.min("encounter_id")).scalar()
     hi = v.select(F.max("encounter_id")).scalar()
     req = spark.range(1).select(F.explode(F.array(lo, hi, F.lit(-1).cast("long")))
@@ -555,7 +555,7 @@ def complete_case(visits: DataFrame, sites: DataFrame, arrivals=P.ARRIVALS,
 
 def complete_case_codes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return complete_case(curate_visits(t.encounters), t.sites)
+    return complete_case(curate_visits(t.encounters, ("encounter_id", "site", "arrival", "wait_min", "lactate", "troponin")), t.sites)
 
 
 def cooccurrence(visits: DataFrame) -> DataFrame:
@@ -585,7 +585,7 @@ def cooccurrence(visits: DataFrame) -> DataFrame:
 
 
 def symptom_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return cooccurrence(_visits(spark, root))
+    return cooccurrence(_visits(spark, root, "symptoms", "condition"))
 
 
 # --- DuckDB reference SQL -------------------------------------------------

@@ -139,7 +139,7 @@ def json_records_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Job: export visits per day as JSON records and import them again."""
     t = Tables(spark, root)
     path = os.path.join(run_dir(spark, "json_records"), "visits_per_day")
-    write_json_records(visits_per_day(curate_visits(t.encounters), t.day_seasons), path)
+    write_json_records(visits_per_day(curate_visits(t.encounters, ("date",)), t.day_seasons), path)
     return read_json_records(spark, path, DAY_VISITS_SCHEMA)
 
 
