@@ -208,6 +208,37 @@ def test_names_and_national_phone_numbers(spark):
     assert [got[k].text for k in (4, 5)] == [r.text for r in rows.collect()[3:]]
 
 
+def replaced(spark, *texts: str) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in personal_data.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_one_surrogate_for_every_way_of_writing(spark):
+    # Made-up numbers, addresses and people.
+    phones = replaced(spark, "+1 (555) 123-4567", "555-123-4567", "(555) 123-4567", "+15551234567", "+49 30 1234567", "030 1234567")
+    digits = [re.sub(r"\D", "", p) for p in phones]
+    assert len({d[-10:] for d in digits[:4]}) == 1 and digits[4][2:] == digits[5][1:] and "5551234567" not in digits[0]
+    assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", phones[0]) and phones[5][0] == "0"
+    mails = replaced(spark, "ann.lee@firm.com", "Ann.Lee@Firm.com", "ANN.LEE@FIRM.COM")
+    assert len({m.lower() for m in mails}) == 1 and mails[2].isupper() and "lee" not in mails[0]
+    names = replaced(spark, "MRS. LEE came; Lee left.", "Mrs. Lee", "Dr. Jane Roe and Roe", "MR. LEE WENT HOME")
+    family = names[1].removeprefix("Mrs. ")
+    assert names[0] == f"MRS. {family.upper()} came; {family} left." and names[3] == f"MR. {family.upper()} WENT HOME"
+    assert not re.search("Jane|Roe", names[2]) and names[2].split()[2] == names[2].split()[4]
+
+
+def test_keys_accounts_and_check_digits(spark):
+    # Made-up keys and accounts.
+    given = ["ghp_" + "a1B2c3" * 6, "AKIA" + "ABCD2345" * 2, "sk-" + "x9Y8z7" * 5, "2001:db8:85a3::8a2e:370:7334",
+             "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "4111 1111 1111 1111", "4111111111111111"]
+    got = replaced(spark, *[f"it is {x}, yes" for x in given])
+    got = [t.removeprefix("it is ").removesuffix(", yes") for t in got]
+    assert not set(got) & set(given) and [len(x) for x in got] == [len(x) for x in given]
+    assert [x[:2] for x in got[:3]] == ["gh", "AK", "sk"] and got[4] == got[5].replace(" ", "") and got[7] == got[6].replace(" ", "")
+    plain = ["The years 2001 2002 2003 2004 were wet.", "std::vector and ab::cd at 12:30:45", "Order 4111111111111112 of 12 parts"]
+    assert replaced(spark, *plain) == plain
+
+
 def test_license_wording(spark):
     rows = spark.createDataFrame([(1, "Text.\nReleased under the MIT License."), (2, "Released under the old MIT License."), (3, None)],
                                  "doc_id long, text string")
