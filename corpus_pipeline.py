@@ -47,8 +47,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by surrogates."""
-    return _with_text(personal_data.replace_personal_data(docs, key="wardspark"), "text", docs.columns)
+    """Replace personal data by surrogates, drawn with the session's secret key."""
+    return _with_text(personal_data.replace_personal_data(docs, personal_data.surrogate_key(spark)), "text", docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
