@@ -155,6 +155,19 @@ def test_fingerprints_of_edits(docs, texts):
     assert len({got[k].fingerprint for k in texts if texts[k] == texts[7]}) == 1
 
 
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    draw = random.Random(8)
+    # Texts of five words are one shingle, so the shingles of two are those of both.
+    texts = [" ".join(draw.choices("abcdefghij", k=5)) for _ in range(24)]
+    marks = fingerprints.with_fingerprint(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "marks")
+    one = {r.text: r.marks for r in marks.collect()}
+    pairs = spark.createDataFrame([(one[a], one[b]) for a, b in product(texts, texts)], "a array<long>, b array<long>")
+    below = -(2**63) + 2**64 // fingerprints.ONE_IN
+    for r in pairs.withColumn("m", fingerprints.merged(pairs.a, pairs.b)).collect():
+        every = sorted({*r.a, *r.b})
+        assert r.m == ([h for h in every if h < below] or every[:1])
+
+
 def test_url_rules():
     index = url_rules.RuleIndex(url_rules.PAGE_RULES)
     judge = lambda url: index.judge(*url_rules.split_url(url))

@@ -48,8 +48,13 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def merged(a: Column, b: Column) -> Column:
-    """Fingerprint of the union of two documents' shingles."""
-    return F.sort_array(F.array_union(a, b))
+    """Fingerprint of the union of two documents' shingles.
+
+    A hash above the threshold, which stands in where a text has none below, stays only if both texts have none.
+    """
+    union = F.sort_array(F.array_union(a, b))
+    kept = F.filter(union, lambda h: h < _THRESHOLD)
+    return F.when(F.size(kept) > 0, kept).otherwise(F.slice(union, 1, 1))
 
 
 def as_text(fingerprint: Column) -> Column:
