@@ -42,7 +42,9 @@ _BLOCK = pa.schema([
 
 def train_dictionary(docs: DataFrame, spec: str) -> bytes:
     """Dictionary bytes from a fixed sample of documents; empty when they are too few or too alike to train on."""
-    chosen = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    # Ids are chosen first, so no task gathers the texts of many documents.
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(spec)
