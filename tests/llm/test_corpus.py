@@ -87,6 +87,31 @@ def test_near_copies_match_all_pairs(docs, texts, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_large_clusters_match_all_pairs(spark, monkeypatch):
+    """A family of near copies, and others that share its passage, in a cluster of many blocks."""
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    monkeypatch.setattr(near_copies, "PIVOTS", 2)
+    draw = random.Random(8)
+    passage = [f"p{k}" for k in range(60)]
+    texts = []
+    for family, size in ((0, 50), (1, 20), (2, 6), (3, 1)):
+        base = passage + [f"f{family}w{k}" for k in range(40)]
+        for _ in range(size):
+            words = list(base)
+            for _ in range(draw.randint(0, 3)):
+                words[draw.randrange(len(words))] = draw.choice("xyz")
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split(" ")[k : k + 5]) for k in range(96)} for t in texts]
+    label = list(range(len(texts)))
+    for a, b in product(range(len(texts)), repeat=2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and label[a] != label[b]:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == dict(enumerate(label))
+
+
 def test_quality_measures(docs, texts, empty):
     for r in quality.judge_quality(docs).collect():
         w = words(texts[r.doc_id])

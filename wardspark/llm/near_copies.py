@@ -7,9 +7,10 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
   at least ``SIMILAR`` percent of each, so one with more unique shingles has no links.
 * Light: two small sets of given sizes are similar exactly if they share a subset
   of a fixed size.  Each small set lists its subsets of that size, and those
-  that list the same one are linked, with no further check.
+  that list the same one, by a 128-bit key, are linked.
 * Heavy: larger sets are entered in inverted lists under their rarest shingles, as
-  many as similar sets must share one of.  Lists join sets to clusters, and within a cluster all similarities are computed exactly.
+  many as similar sets must share one of.  Lists join sets to clusters, and within a cluster similarities are computed exactly.
+  In a large cluster all sets face a few of its own first; those found connected need no comparison with each other.
 
 The boundary is where listing subsets becomes dearer than scanning lists, by the
 sizes and list lengths found in the corpus.  Sets of equal documents are compared once.
@@ -35,6 +36,8 @@ SHINGLE_WORDS, SIMILAR = 5, 80
 MOST_LIGHT = 24
 #: Members of a cluster compared in one task with as many others.
 BLOCK = 1000
+#: About this many sets of a large cluster are compared with all of it first.
+PIVOTS = 32
 #: 64-bit words of the bitmap that picks documents out before a join: 8 MB at most, whatever the corpus.
 BITMAP_WORDS = 1 << 20
 _COEFFICIENTS = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,7 +108,7 @@ def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
                                                return_inverse=True, return_counts=True)
             here = np.bincount(owner[times[which] > 1], minlength=len(sets))
             one = np.where(times == 1, owner[first], -1).astype(np.int16)
-            tag = sids.astype(np.int32)[one]
+            tag = sids[one]
             cuts = np.searchsorted(h, np.arange(slots, dtype=np.uint64) * np.uint64(width)).tolist() + [len(h)]
             parts = [(k, h[a:b], one[a:b], tag[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             parts.append((slots + name % slots, sids, here, here[:0]))
@@ -116,7 +119,7 @@ def shared_shingles(docs: DataFrame, slots: int) -> DataFrame:
         if key[0].as_py() >= slots:
             return rows.select(["slice", "a", "b"]).append_column("own", pa.array([True] * len(rows)))
         h, owner, tag = (np.concatenate([np.frombuffer(b, t) for b in rows[c].to_pylist()])
-                         for c, t in (("a", np.uint64), ("b", np.int16), ("c", np.int32)))
+                         for c, t in (("a", np.uint64), ("b", np.int16), ("c", np.int64)))
         number = np.repeat(np.arange(len(rows)), [len(b) // 8 for b in rows["a"].to_pylist()])
         order = np.argsort(h, kind="stable")
         runs = np.flatnonzero(np.concatenate([[True], np.diff(h[order]) > 0]))
@@ -189,17 +192,18 @@ def light_links(sets: DataFrame, most: int) -> DataFrame:
                 for m, c in partner_sizes(n):
                     low, high = min(n, m), max(n, m)
                     chosen = np.array(list(combinations(range(n), c)))
-                    keys = mixed(mixed(s[chosen]).sum(axis=1) + np.uint64(low << 32 | high)).view(np.int64)
-                    k = len(keys)
-                    yield _batch({"key": pa.array(keys), "low": pa.array([low] * k, pa.int64()),
+                    sizes = np.uint64(low << 32 | high)
+                    key, more = (mixed(mixed(s[chosen] ^ x).sum(axis=1) + sizes).view(np.int64) for x in (np.uint64(0), _HALF))
+                    k = len(key)
+                    yield _batch({"key": pa.array(key), "more": pa.array(more), "low": pa.array([low] * k, pa.int64()),
                                   "sid": pa.array([sid] * k, pa.int64()), "n": pa.array([n] * k, pa.int64())})
 
     rows = sets.where(F.col("n").between(1, most)).select("sid", "n", "hashes").mapInArrow(
-        listed, "key long, low long, sid long, n long")
+        listed, "key long, more long, low long, sid long, n long")
     # Any set of the smaller size is similar to all others in the group.
-    first = rows.groupBy("key", "low").agg(F.min(F.struct("n", "sid")).alias("first"), F.count("*").alias("members"))
-    first = first.where("members > 1 and first.n = low").select("key", "low", F.col("first.sid").alias("a"))
-    return rows.join(first, ["key", "low"]).where("sid <> a").select("a", F.col("sid").alias("b")).distinct()
+    first = rows.groupBy("key", "more", "low").agg(F.min(F.struct("n", "sid")).alias("first"), F.count("*").alias("members"))
+    first = first.where("members > 1 and first.n = low").select("key", "more", "low", F.col("first.sid").alias("a"))
+    return rows.join(first, ["key", "more", "low"]).where("sid <> a").select("a", F.col("sid").alias("b")).distinct()
 
 
 def list_entries(sets: DataFrame) -> DataFrame:
@@ -270,28 +274,12 @@ def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def heavy_links(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect all similar sets among those in ``entries``.
+def compared_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the similar sets of each task's rows in ``placed`` (sid, root, block, unit, i, j).
 
-    Sets that meet in a list form clusters.  A large cluster is dealt out by a hash
-    into blocks of about ``BLOCK``, and each pair of blocks is one task's work;
-    small ones share tasks.  A task returns no more edges than it has sets.
+    A task is a ``unit``, ``i`` and ``j``.  It compares the sets of a root's first block with those of the
+    others, or with each other if there is one block, and returns no more edges than it has sets.
     """
-    spark = sets.sparkSession
-    first = entries.groupBy("h").agg(F.min("sid").alias("a"), F.max("sid").alias("z")).where("a <> z").select("h", "a")
-    cluster = components(entries.join(first, "h").select("a", F.col("sid").alias("b")))
-    size = cluster.groupBy("root").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = cluster.join(size, "root").withColumn("blocks", blocks).withColumn("block", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    small = F.col("blocks") == 1
-    tasks = max(1, cluster.count() // BLOCK)
-    placed = stored(spark, placed.select(
-        F.col("node").alias("sid"), "root", "block", F.when(small, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.col("root")).alias("unit"),
-        F.when(small, -1).otherwise(F.least("block", "other")).alias("i"), F.when(small, -1).otherwise(F.greatest("block", "other")).alias("j")),
-        "clusters")
-
     def compared(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("root", "ascending"), ("block", "ascending"), ("sid", "ascending")])
         root, block, sid = (rows[c].to_numpy() for c in ("root", "block", "sid"))
@@ -307,7 +295,58 @@ def heavy_links(sets: DataFrame, entries: DataFrame) -> DataFrame:
             edges.append((sid[a + label[moved]], sid[a + moved]))
         return pa.table({"a": np.concatenate([e[0] for e in edges]), "b": np.concatenate([e[1] for e in edges])})
 
-    return placed.join(sets.select("sid", "hashes"), "sid").groupBy("unit", "i", "j").applyInArrow(compared, "a long, b long")
+    rows = placed.select("sid", "root", "block", "unit", "i", "j").join(sets.select("sid", "hashes"), "sid")
+    return rows.groupBy("unit", "i", "j").applyInArrow(compared, "a long, b long")
+
+
+def pivot_links(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges (a, b) between about ``PIVOTS`` sets of each cluster in ``large`` (sid, root, members) and all similar to them."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    pivots = large.where(F.pmod(F.xxhash64("sid", F.lit(PIVOTS)), F.ceil(F.col("members") / PIVOTS)) == 0) \
+        .withColumn("i", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("block", F.lit(-1))
+    others = large.withColumn("i", F.pmod(F.xxhash64("sid"), blocks).cast("int")).withColumn("block", F.col("i"))
+    dealt = pivots.unionByName(others).withColumns({"unit": F.col("root"), "j": F.col("i")})
+    return compared_blocks(dealt, sets).where("a <> b")
+
+
+def heavy_links(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all similar sets among those in ``entries``.
+
+    Sets that meet in a list form clusters; small clusters share tasks.  In a large
+    one, comparing with pivots connects most sets of a big family of copies.  Only
+    the sets outside the largest family so found are then compared with all others,
+    in blocks of about ``BLOCK``, each pair of blocks in one task.
+    """
+    spark = sets.sparkSession
+    first = entries.groupBy("h").agg(F.min("sid").alias("a"), F.max("sid").alias("z")).where("a <> z").select("h", "a")
+    cluster = components(entries.join(first, "h").select("a", F.col("sid").alias("b")))
+    size = cluster.groupBy("root").agg(F.count("*").alias("members"))
+    cluster = stored(spark, cluster.join(size, "root").select(F.col("node").alias("sid"), "root", "members"), "clusters")
+    small = cluster.where(F.col("members") <= BLOCK)
+    tasks = max(1, small.count() // BLOCK)
+    zero = F.lit(0)
+    links = compared_blocks(small.withColumns({
+        "block": zero, "unit": F.pmod(F.xxhash64("root"), F.lit(tasks)), "i": zero, "j": zero}), sets)
+    large = cluster.where(F.col("members") > BLOCK)
+    if large.isEmpty():
+        return links
+
+    near = stored(spark, pivot_links(large, sets), "pivot-links")
+    family = components(near).select(F.col("node").alias("sid"), F.col("root").alias("family"))
+    largest = large.join(family, "sid").groupBy("root", "family").agg(F.count("*").alias("n")) \
+        .groupBy("root").agg(F.max(F.struct("n", "family")).alias("top")).select("root", F.col("top.n").alias("n"), "top.family")
+    known = family.join(largest.select("family"), "family", "left_semi").select("sid", F.lit(True).alias("known"))
+    placed = large.join(largest.select("root", "n"), "root", "left").join(known, "sid", "left").withColumns({
+        "known": F.coalesce("known", F.lit(False)), "n": F.coalesce("n", zero)})
+    # Blocks of the family come first, then those of the rest; pairs of family blocks are left out.
+    placed = placed.withColumns({"_own": F.ceil(F.col("n") / BLOCK).cast("int"),
+                                 "_rest": F.ceil((F.col("members") - F.col("n")) / BLOCK).cast("int")})
+    h, own, rest = F.xxhash64("sid"), F.col("_own"), F.col("_rest")
+    block = F.when(F.col("known"), F.pmod(h, F.greatest(own, F.lit(1)))).otherwise(own + F.pmod(h, F.greatest(rest, F.lit(1))))
+    others = F.when(rest > 0, F.sequence(F.when(F.col("known"), own).otherwise(0), own + F.greatest(rest, F.lit(1)) - 1))
+    placed = placed.withColumn("block", block.cast("int")).withColumn("_other", F.explode(others)).withColumns({
+        "unit": F.col("root"), "i": F.least("block", "_other"), "j": F.greatest("block", "_other")})
+    return links.union(near).union(compared_blocks(placed, sets))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
