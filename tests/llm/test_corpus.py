@@ -134,6 +134,38 @@ def test_boilerplate_is_told_from_prose(spark):
     assert got == {1: "\n".join(prose), 2: ""}
 
 
+def test_code_and_tables_stay_whole(spark):
+    code = "for (i = 0; i < n; i++) {\n    if (a[i] != b[j]) {\n        a[i] = b[j];\n    }\n}"
+    table = "| site | beds | open |\n|------|------|------|\n| north | 12 | yes |\n| south | 9 | no |"
+    menu = "Home | News | Sport | Weather | Contact"
+    noise = "so*** it$$$ went### on&&& and%%% on***"
+    prose = "The unit opened in spring and has seen more visits each week since then."
+    texts = [f"{prose}\n{code}\n{prose} Again.", f"{prose}\n{table}", f"{menu}\n{prose}\n{noise}\n{noise} still$$$",
+             f"{prose}\nAlle Rechte vorbehalten.\nTous droits réservés\nTodos los derechos reservados"]
+    rows = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.clean_text for r in rows.orderBy("doc_id").collect()] == [texts[0], texts[1], prose, prose]
+
+
+def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, monkeypatch):
+    prose = "The unit opened in spring and has seen more visits each week since then , so it hired two nurses and a porter ."
+    rows = [(1, prose, 3, "x"), (1, prose, 3, "x"), (2, prose, 3, "x"), (2, prose, 3, "x"), (3, None, None, None), (4, "", 0, "x"),
+            (5, f"{prose} Write to Mrs. Anna Lee at anna.lee@clinic.example today .", 3, None), (None, f"{prose} No id here at all , sorry .", 1, "y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, score string")
+    clean = corpus_pipeline.clean_lines(spark, table, "")
+    assert clean.columns == table.columns
+    assert sorted(r.doc_id or 0 for r in clean.collect()) == [0, 1, 1, 2, 2, 5]
+    single = corpus_pipeline.drop_copies(spark, clean, "")
+    assert single.columns == table.columns
+    assert sorted(r.doc_id or 0 for r in single.collect()) == [0, 1, 5]
+    hidden = {r.doc_id: r for r in corpus_pipeline.hide_personal_data(spark, single, "").collect()}
+    assert hidden[1].text == prose and "Anna" not in hidden[5].text and "anna.lee" not in hidden[5].text
+    assert hidden[5].n_chars == len(hidden[5].text)
+    packed = corpus_pipeline.pack(spark, single, "")
+    assert {r.doc_id for r in packed.collect()} == {None, 1, 5}
+    for stage in (corpus_pipeline.clean_lines, corpus_pipeline.drop_copies, corpus_pipeline.hide_personal_data, corpus_pipeline.pack):
+        assert stage(spark, table.limit(0), "").count() == 0
+
+
 def test_tokenizers_agree(texts, tmp_path):
     column = pa.array(list(texts.values()))
     for name, encoder in (("byte_bpe_50k.json", byte_pairs.ByteEncoder), ("word_bpe_49k.json", token_files.WordEncoder)):

@@ -2,8 +2,10 @@
 
 Each line faces three rules: punctuation (too many of its characters are
 symbols), navigation (items between separators) and boilerplate (a short line
-with a stock phrase of web pages, or mostly made of prompts such as "sign in").  Failing lines are removed; a document that
-loses more than ``MOST_LOST`` of its characters is rejected, as is one that is
+with a stock phrase of web pages, or mostly made of prompts such as "sign in").
+Code and tables are full of symbols and separators by nature, so a line beside
+another of the same kind is spared by the first two rules.  Failing lines are
+removed; a document that loses more than ``MOST_LOST`` of its characters is rejected, as is one that is
 short or repeats itself.  Everything is a column expression over one scan.
 """
 
@@ -22,7 +24,10 @@ SEPARATORS = "|•·»›"
 #: Phrases that hardly occur outside boilerplate.
 BOILERPLATE = (
     r"\b(?:lorem ipsum|enable javascript|cookie (?:policy|settings)|accept (?:all )?cookies|uses? cookies"
-    r"|all rights reserved|click here)\b"
+    r"|all rights reserved|click here"
+    r"|alle rechte vorbehalten|cookie-einstellungen|alle cookies akzeptieren|hier klicken"
+    r"|tous droits réservés|paramètres des cookies|accepter (?:tous )?les cookies|cliquez ici"
+    r"|todos los derechos reservados|configuración de cookies|aceptar (?:todas )?las cookies|haga clic aquí)\b"
 )
 #: Phrases that prose uses too: with the words that go with them on web pages, they must make up most of a line.
 PROMPTS = r"\b(?:privacy policy|terms of (?:use|service)|newsletter|share (?:this )?on|sign (?:in|up)|log ?in|read more)\b"
@@ -31,6 +36,12 @@ WITH_PROMPTS = (
     r"|facebook|twitter|linkedin|whatsapp|pinterest|reddit|instagram)\b"
 )
 BOILERPLATE_CHARS = 200
+#: A line of code: it ends as statements and blocks do, or begins with a keyword or comment sign and has a bracket or ``=``.
+CODE = (
+    r"^\s*[\])}]+[;,]?\s*$|[\w)\]\"'+-]\s*;\s*$|[\w)=>]\s*[{(\[]\s*$"
+    r"|^\s*(?:def|class|if|elif|else|for|while|return|import|from|var|let|const|function|public|private|static|#include|#define)\b.*[(=:<{]"
+    r"|^\s*[\w.\[\]]+\s*(?:[-+*/|&]?=|\+\+|--)\s*\S"
+)
 MOST_LOST = 0.5
 LEAST_WORDS, REPEAT_WINDOW, MOST_REPEATED = 20, 8, 30
 
@@ -39,15 +50,31 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def line_fails(line: Column) -> Column:
-    """True for a line that breaks the punctuation, navigation or boilerplate rule."""
+def in_block(lines: Column, line: Column, at: Column) -> Column:
+    """True for a line of code next to another, and for one of three table rows in a row with as many bars each."""
+    def near(step: int) -> Column:
+        return F.get(lines, at + step)
+
+    def as_many(step: int) -> Column:
+        return F.coalesce(bars(near(step)) == bars(line), F.lit(False))
+
+    def bars(row: Column) -> Column:
+        return F.length(row) - F.length(_without(row, "|"))
+
+    code = line.rlike(CODE) & (F.coalesce(near(-1).rlike(CODE), F.lit(False)) | F.coalesce(near(1).rlike(CODE), F.lit(False)))
+    table = (bars(line) > 0) & ((as_many(-1) & (as_many(1) | as_many(-2))) | (as_many(1) & as_many(2)))
+    return code | table
+
+
+def line_fails(lines: Column, line: Column, at: Column) -> Column:
+    """True for a line, number ``at`` of ``lines``, that breaks the punctuation, navigation or boilerplate rule."""
     solid = F.length(_without(line, OTHER_SPACE + " "))
     symbols = F.length(line) - F.length(_without(line, LINE_SYMBOLS))
     separators = F.length(line) - F.length(_without(line, SEPARATORS))
     lower = F.lower(line)
     prose = F.length(_without(F.regexp_replace(lower, f"{PROMPTS}|{WITH_PROMPTS}", ""), OTHER_SPACE + " "))
     stock = (F.length(line) <= BOILERPLATE_CHARS) & (lower.rlike(BOILERPLATE) | (lower.rlike(PROMPTS) & (2 * prose < solid)))
-    return (10 * symbols > solid) | (separators >= 3) | stock
+    return (((10 * symbols > solid) | (separators >= 3)) & ~in_block(lines, line, at)) | stock
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -65,7 +92,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(_without(text, OTHER_SPACE + " ")).cast("long"),
         "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
-        "_filled": filled, "_good": F.filter("_lines", lambda x: ~line_fails(x))})
+        "_filled": filled, "_good": F.filter("_lines", lambda x, i: ~line_fails(F.col("_lines"), x, i))})
     df = df.withColumns({
         "n_dup_lines": (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long"),
         "clean_text": F.array_join("_good", "\n")}).drop("_filled", "_good", "_lines")
