@@ -29,30 +29,41 @@ def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove failing lines, and documents that fail the quality rules."""
+    """Remove failing lines, and documents that fail the quality rules, as those with a null or empty text do."""
     return _with_text(quality.judge_quality(docs).where("kept"), "clean_text", docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents that the classifier, trained on the labelled ones, finds toxic."""
+    """Remove documents that the classifier, trained on the labelled ones, finds toxic.
+
+    Null and empty texts get a score like any other; repeated rows share theirs.
+    """
     model = toxicity.train_on(docs, corpus_table(spark, root, "labels"))
     return toxicity.score(docs, model).where(F.col("score") < REMOVE_TOXIC_FROM).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies, once if it is repeated as a whole.
+
+    Documents without words or without a doc_id have no copies and stay.
+    """
     groups = stored(spark, near_copies.near_copy_groups(docs), "near-copies")
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by surrogates, drawn with the session's secret key."""
+    """Replace personal data by surrogates, drawn with the session's secret key; a null text stays null or becomes empty."""
     return _with_text(personal_data.replace_personal_data(docs, personal_data.surrogate_key(spark)), "text", docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; null texts count as empty, repeated rows are all packed."""
     return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
 
 
