@@ -2,8 +2,9 @@
 
 Texts arrive as Arrow strings, whose UTF-8 bytes lie end to end.  NumPy finds
 all words of a slice in a few passes and hashes each without making a Python
-object for it.  A hash adds up one random number per byte value times another per
-place in the word, so no pattern of letters makes different words collide.
+object for it.  Hashes take in eight bytes at a time and mix all bits in between,
+so no pattern of letters makes different words collide.  Long words add up one random
+number per byte value times another per place instead, in a single pass.
 ``WordMemory`` then computes something once per distinct word (its token ids,
 its score) and lays the results out in text order.
 """
@@ -14,11 +15,17 @@ from collections.abc import Callable, Sequence
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 _SPREAD = 0xD6E8FEB86659FD93
 #: One odd 64-bit number for each byte value.
 _BYTE = np.random.default_rng(64).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Byte ranges up to this size are hashed eight bytes at a time.
+_SHORT = 64
+_STEPS = np.random.default_rng(66).integers(0, 2**64, _SHORT // 8, np.uint64) | np.uint64(1)
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST = np.array([2 ** (8 * k) - 1 for k in range(9)], np.uint64)
 
 #: The six ASCII white-space characters.
 SPACE = np.zeros(256, dtype=bool)
@@ -77,8 +84,8 @@ def words(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> tuple[
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, at)
 
 
-def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range."""
+def _long_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges of any size, one random number for each byte and place."""
     size = end - begin
     starts = np.zeros(len(size) + 1, np.int64)
     np.cumsum(size, out=starts[1:])
@@ -88,6 +95,22 @@ def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed(total[starts[1:]] - total[starts[:-1]] + size.astype(np.uint64))
 
 
+def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range."""
+    size = end - begin
+    eight = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    h = mixed((eight[begin] & _FIRST[np.minimum(size, 8)]) ^ _STEPS[0])
+    more = np.flatnonzero((size > 8) & (size <= _SHORT))
+    for k, step in enumerate(_STEPS[1:], 1):
+        more = more[size[more] > 8 * k]
+        h[more] = mixed(h[more] * step + (eight[begin[more] + 8 * k] & _FIRST[np.minimum(size[more] - 8 * k, 8)]))
+    h = mixed(h + size.astype(np.uint64))
+    long = np.flatnonzero(size > _SHORT)
+    if len(long):
+        h[long] = _long_hashes(data, begin[long], end[long])
+    return h
+
+
 def gathered(pool: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``pool[at : at + size]`` of every entry, end to end, and the n + 1 positions at which they begin."""
     bounds = np.zeros(len(size) + 1, np.int64)
@@ -136,12 +159,14 @@ class WordMemory:
         """What ``learn`` gave for every range, end to end, and where each begins."""
         if len(self._slot) > self._most:
             self._clear()
-        keys, first, which = np.unique(hashes(data, begin, end), return_index=True, return_inverse=True)
+        which, keys = pd.factorize(hashes(data, begin, end))
         slots = np.fromiter(map(self._slot.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
         new = np.flatnonzero(slots < 0)
         if len(new):
             raw = data.tobytes()
-            spans = zip(begin[first[new]].tolist(), end[first[new]].tolist())
+            found = np.zeros(len(keys), np.int64)
+            found[which] = np.arange(len(which))
+            spans = zip(begin[found[new]].tolist(), end[found[new]].tolist())
             slots[new] = np.arange(len(self._size), len(self._size) + len(new))
             self._add(keys[new].tolist(), self._learn([raw[a:b] for a, b in spans]))
         slots = slots[which]

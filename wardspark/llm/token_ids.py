@@ -45,9 +45,10 @@ class WordEncoder:
         texts = [w.decode() for w in found]
         out: list = [None] * len(texts)
         plain = [k for k, w in enumerate(texts) if w.isalpha()]
-        for at in range(0, len(plain), 200):
-            group = plain[at : at + 200]
-            ids = np.array(self._tokenizer.encode(" ".join([texts[k] for k in group]), add_special_tokens=False).ids, "<u4")
+        groups = [plain[at : at + 200] for at in range(0, len(plain), 200)]
+        joined = [" ".join([texts[k] for k in group]) for group in groups]
+        for group, e in zip(groups, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(e.ids, "<u4")
             ends = np.flatnonzero(self._last[ids]) + 1
             if len(ends) == len(group):
                 for k, a, b in zip(group, [0, *ends.tolist()], ends.tolist()):
@@ -62,8 +63,10 @@ class WordEncoder:
         data, at = text_bytes(texts)
         data = LOWER[data]
         begin, end, first = words(data, at)
-        cut = np.flatnonzero(_LETTER[data[:-1]] & _BEHIND[data[1:]]) + 1
-        cut = cut[~np.isin(cut, at)]
-        begin, end = np.sort(np.concatenate([begin, cut])), np.sort(np.concatenate([end, cut]))
+        parted = _LETTER[data[:-1]] & _BEHIND[data[1:]]
+        parted[at[(at > 0) & (at < len(data))] - 1] = False
+        cut = np.flatnonzero(parted) + 1
+        # A stable sort merges two sorted runs in one pass.
+        begin, end = (np.sort(np.concatenate([x, cut]), kind="stable") for x in (begin, end))
         ids, bounds = self._memory.lookup(data, begin, end)
         return ids, bounds[np.searchsorted(begin, at)]
