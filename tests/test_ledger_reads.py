@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from wardspark.plans import features
+from wardspark.plans import features, triage
 from wardspark.presets import ASSAYS
 from wardspark.sources.tables import SCHEMAS
 
@@ -39,3 +39,12 @@ def test_results_are_read_from_kept_visits(spark, clinic, capsys, job):
     result.explain()
     assert "encounters.parquet" not in capsys.readouterr().out
     assert result.count()
+
+
+def test_charts_find_current_visits_once(spark, clinic, capsys, monkeypatch):
+    found = []
+    monkeypatch.setattr(triage, "curate_visits", lambda raw, columns, find=triage.curate_visits: found.append(columns) or find(raw, columns))
+    monkeypatch.setattr("wardspark.operators.joins.hot_keys", lambda *a: pytest.fail("patients are counted in the current visits"))
+    charts = {r.encounter_id: r for r in triage.chart_view(spark, clinic).collect()}
+    assert len(found) == 1 and len(charts) == 200
+    assert charts[0].comorbidities == ["htn", "copd"] and charts[5].comorbidities == [] and charts[0].symptoms == ["cough", "fever"]
