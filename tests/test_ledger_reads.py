@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from wardspark.plans import features, triage
+from wardspark.plans import evaluation, features, triage
 from wardspark.presets import ASSAYS
 from wardspark.sources.tables import SCHEMAS
 
@@ -33,7 +33,7 @@ def clinic(spark, tmp_path_factory) -> str:
     return root
 
 
-@pytest.mark.parametrize("job", [features.scale_impute_train])
+@pytest.mark.parametrize("job", [features.scale_impute_train, evaluation.calibration_and_sweep])
 def test_results_are_read_from_kept_visits(spark, clinic, capsys, job):
     result = job(spark, clinic)
     result.explain()

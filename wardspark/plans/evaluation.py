@@ -17,9 +17,10 @@ from wardspark.plans.curation import (
     CURRENT_PATIENTS_SQL, CURRENT_VISITS_SQL, curate_register, curate_visits,
 )
 from wardspark.plans.features import (
-    ENC_SPLIT_SQL, ENCOUNTER_FEATURES_CTE_SQL, split_outcomes,
+    ENC_SPLIT_SQL, ENCOUNTER_FEATURES_CTE_SQL, with_time_split,
 )
 from wardspark.plans.rules import SCORECARD_SQL, scorecard
+from wardspark.session import keep_columns
 from wardspark.sources.tables import Tables
 
 CUT = 0.35
@@ -32,13 +33,11 @@ BINS = 10
 def test_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard score and outcome (1/0) of test visits with a known outcome."""
     t = Tables(spark, root)
-    visits = curate_visits(t.encounters, (
-        "encounter_id", "patient_id", "age", "esi", "arrival", "condition", "lactate", "spo2", "troponin"))
-    split = split_outcomes(spark, root) \
-        .where((F.col("split") == "test") & F.col("admit_int").isNotNull()) \
-        .select("encounter_id", F.col("admit_int").alias("y"))
-    scores = scorecard(visits, curate_register(t.patients), t.conditions)
-    return scores.join(split, "encounter_id").select("encounter_id", "score", "y")
+    visits = keep_columns(spark, curate_visits(t.encounters, (
+        "encounter_id", "date", "patient_id", "age", "esi", "arrival", "condition", "admit", "lactate", "spo2", "troponin")), "scored-visits")
+    known = with_time_split(visits).where((F.col("split") == "test") & F.col("admit").isNotNull() & F.col("encounter_id").isNotNull())
+    scores = scorecard(known, curate_register(t.patients), t.conditions, keep=("admit",))
+    return keep_columns(spark, scores.select("encounter_id", "score", F.col("admit").cast("int").alias("y")), "test-scores")
 
 
 def score_counts(scores: DataFrame) -> DataFrame:
