@@ -33,7 +33,7 @@ def clinic(spark, tmp_path_factory) -> str:
     return root
 
 
-@pytest.mark.parametrize("job", [features.scale_impute_train, evaluation.calibration_and_sweep])
+@pytest.mark.parametrize("job", [features.scale_impute_train, features.one_hot_encode, evaluation.calibration_and_sweep])
 def test_results_are_read_from_kept_visits(spark, clinic, capsys, job):
     result = job(spark, clinic)
     result.explain()
