@@ -80,12 +80,15 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
 
     One aggregation over both sides: each distinct row sums +1 per copy in
-    ``a`` and -1 per copy in ``b``; any non-zero sum is a difference.
+    ``a`` and -1 per copy in ``b``; any non-zero sum is a difference.  Rows are
+    named by 128 bits of hash, so their texts and numbers aren't shuffled;
+    lists, whose hash skips missing items, are compared as they are.
     """
-    cols = a.columns
-    signed = a.select(*cols, F.lit(1).alias("_sign")).unionByName(
-        b.select(*cols, F.lit(-1).alias("_sign")))
-    return signed.groupBy(*cols).agg(F.sum("_sign").alias("_d")).where(F.col("_d") != 0).isEmpty()
+    lists = [f.name for f in a.schema if isinstance(f.dataType, T.ArrayType)]
+    nulls = [F.col(c).isNull() for c in a.columns]  # a hash skips missing values, too
+    names = [F.xxhash64(F.lit(k), *a.columns, *nulls).alias(f"_h{k}") for k in (1, 2)]
+    signed = a.select(*names, *lists, F.lit(1).alias("_sign")).unionByName(b.select(*names, *lists, F.lit(-1).alias("_sign")))
+    return signed.groupBy("_h1", "_h2", *lists).agg(F.sum("_sign").alias("_d")).where(F.col("_d") != 0).isEmpty()
 
 
 def bundle_report(spark: SparkSession, written: dict[str, DataFrame], dest: str) -> DataFrame:
