@@ -65,3 +65,11 @@ def test_same_rows_counts_multiplicity(spark):
     a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
     b = spark.createDataFrame([(1,), (2,), (2,)], "x int")
     assert files.same_rows(a, a) and not files.same_rows(a, b)
+
+
+def test_rows_are_compared_by_name_but_lists_and_gaps_count(spark):
+    a = spark.createDataFrame([(1, None, "t", ["x", None])], "a int, b int, text string, items array<string>")
+    assert files.row_differences(a, a).columns == ["_h1", "_h2", "items", "surplus"]
+    assert files.same_rows(a, a)
+    assert not files.same_rows(a, a.selectExpr("b AS a", "a AS b", "text", "items"))
+    assert not files.same_rows(a, a.selectExpr("a", "b", "text", "reverse(items) AS items"))

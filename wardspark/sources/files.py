@@ -76,8 +76,8 @@ def load_bundle(spark: SparkSession, dest: str, names=BUNDLE_TABLES) -> dict[str
     return out
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
+def row_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The distinct rows that ``a`` and ``b`` don't hold equally often, with the surplus in ``a``.
 
     One aggregation over both sides: each distinct row sums +1 per copy in
     ``a`` and -1 per copy in ``b``; any non-zero sum is a difference.  Rows are
@@ -88,7 +88,12 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     nulls = [F.col(c).isNull() for c in a.columns]  # a hash skips missing values, too
     names = [F.xxhash64(F.lit(k), *a.columns, *nulls).alias(f"_h{k}") for k in (1, 2)]
     signed = a.select(*names, *lists, F.lit(1).alias("_sign")).unionByName(b.select(*names, *lists, F.lit(-1).alias("_sign")))
-    return signed.groupBy("_h1", "_h2", *lists).agg(F.sum("_sign").alias("_d")).where(F.col("_d") != 0).isEmpty()
+    return signed.groupBy("_h1", "_h2", *lists).agg(F.sum("_sign").alias("surplus")).where(F.col("surplus") != 0)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same rows with the same multiplicities."""
+    return row_differences(a, b).isEmpty()
 
 
 def bundle_report(spark: SparkSession, written: dict[str, DataFrame], dest: str) -> DataFrame:
