@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from wardspark.plans import evaluation, features, triage
+from wardspark.plans import evaluation, features, slices, triage
 from wardspark.presets import ASSAYS
 from wardspark.sources.tables import SCHEMAS
 
@@ -48,3 +49,11 @@ def test_charts_find_current_visits_once(spark, clinic, capsys, monkeypatch):
     charts = {r.encounter_id: r for r in triage.chart_view(spark, clinic).collect()}
     assert len(found) == 1 and len(charts) == 200
     assert charts[0].comorbidities == ["htn", "copd"] and charts[5].comorbidities == [] and charts[0].symptoms == ["cough", "fever"]
+
+
+def test_distinct_values_are_counted_column_by_column(spark, clinic, capsys):
+    counts = slices.cardinality(spark.read.parquet(f"{clinic}/encounters.parquet").withColumn("site", F.nullif("site", F.lit("B"))))
+    counts.explain()
+    assert "Expand" not in capsys.readouterr().out
+    got = {r.column_name: (r.distinct, r.nulls) for r in counts.collect()}
+    assert got["encounter_id"] == (200, 0) and got["patient_id"] == (7, 0) and got["site"][0] == 1 and got["site"][1] > 0

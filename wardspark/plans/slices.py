@@ -13,6 +13,8 @@ Conventions that keep these jobs cheap at scale:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,13 +169,13 @@ CARDINALITY_COLUMNS = ("encounter_id", "patient_id", "site", "arrival", "conditi
 
 
 def cardinality(raw: DataFrame, columns=CARDINALITY_COLUMNS) -> DataFrame:
-    """Exact distinct non-null values and nulls per column, in one pass."""
-    aggs = []
-    for c in columns:
-        aggs += [F.count_distinct(c).alias(f"d_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
-    wide = raw.agg(*aggs)
-    args = ", ".join(f"'{c}', d_{c}, n_{c}" for c in columns)
-    return wide.select(F.expr(f"stack({len(columns)}, {args}) AS (column_name, distinct, nulls)"))
+    """Exact distinct non-null values and nulls per column.
+
+    Each column is read and counted by itself; counting all at once would keep a row as wide as all of them for each value.
+    """
+    counts = [raw.agg(F.count_distinct(c).alias("distinct"), F.count_if(F.col(c).isNull()).alias("nulls"))
+              .select(F.lit(c).alias("column_name"), "distinct", "nulls") for c in columns]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def distinct_cardinality(spark: SparkSession, root: str) -> DataFrame:
